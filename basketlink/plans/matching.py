@@ -222,3 +222,13 @@ def match_orders_in_window(
 ) -> DataFrame:
     """The matching over one caller-given sale-date range, written as a table."""
     return write_result(matches(spark, source, start, end), "match_orders_in_window", output)
+
+
+def city_pair_fanout(spark: SparkSession, source: str) -> DataFrame:
+    """Per city, the line pairs the city pass would form, with the code contributing most."""
+    from basketlink.plans.profiles import city_pair_fanout_from
+
+    p = prepare_source(spark, source)
+    store = m.keep(m.match_in_store(p.orders, p.pos, p.options))
+    open_orders = m.unsettled_orders(p.orders, store, p.options.settle_qty_diff_store)
+    return city_pair_fanout_from(p.orders, p.pos, open_orders)
