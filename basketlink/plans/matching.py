@@ -232,3 +232,29 @@ def city_pair_fanout(spark: SparkSession, source: str) -> DataFrame:
     store = m.keep(m.match_in_store(p.orders, p.pos, p.options))
     open_orders = m.unsettled_orders(p.orders, store, p.options.settle_qty_diff_store)
     return city_pair_fanout_from(p.orders, p.pos, open_orders)
+
+
+def match_orders_from_export(
+    spark: SparkSession,
+    export_path: str,
+    source: str,
+    output: str | None = None,
+    options: MatchOptions = DEFAULT,
+) -> DataFrame:
+    """Run the whole matching from an order export file and write the result.
+
+    The export is read with ``read_order_export`` (header checked against the
+    required columns); receipts and dimensions come from ``source``.
+    """
+    from basketlink.plans.core import match_prepared_tables as run
+    from basketlink.plans.prepared import prepare
+    from basketlink.sources.export_csv import read_order_export
+    from basketlink.sources.tables import Tables, read_pos_lines, read_products
+
+    tables = Tables(
+        order_lines=read_order_export(spark, export_path),
+        pos_lines=read_pos_lines(spark, source),
+        stores=read_stores(spark, source),
+        products=read_products(spark, source),
+    )
+    return write_result(run(prepare(tables, options=options)).result, "match_orders_from_export", output)
