@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from basketlink.plans import matching
+from basketlink.plans import matching, profiles
 
 SQL = Path(__file__).resolve().parents[1] / "basketlink" / "plans" / "sql"
 TABLES = ("order_lines", "pos_lines", "stores", "products", "audited_matches")
@@ -50,3 +50,19 @@ def test_stage_equals_reference(spark, data_dir, sample, name):
     assert df.columns == cols
     got = collections.Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["receipt_tender_share", "duplicate_pos_loads", "returns_and_voids_by_store", "excluded_fee_products",
+     "validate_dimension_keys", "reexported_orders", "late_pos_loads", "quarantine_order_lines",
+     "substitution_rate_by_store", "top_upcs_by_store"],
+)
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_profile_equals_reference(spark, data_dir, sample, name):
+    source = data_dir / sample
+    cols, expected = reference_rows(source, name)
+    df = getattr(profiles, name)(spark, str(source))
+    assert df.columns == cols
+    got = collections.Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
+    assert got == expected
