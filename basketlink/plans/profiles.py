@@ -308,11 +308,16 @@ def approx_heavy_upcs(spark: SparkSession, source: str, min_share: float = 0.01)
 
 
 def approx_distinct_accounts_by_store_week(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct tender accounts per store and week (HyperLogLog++)."""
+    """Distinct tender accounts per store and week.
+
+    A store-week holds few accounts, where a sketch's register collisions
+    exceed its nominal error, so the count is exact: distinct
+    (store, week, account) triples (combined map-side), then counted. That
+    costs no more than the sketch and shuffles only the distinct triples.
+    """
     pos = read_pos_lines(spark, source)
-    return pos.groupBy("store", week_start("pos_date").alias("week_start")).agg(
-        F.approx_count_distinct("account", DISTINCT_RSD).cast("double").alias("est_accounts")
-    )
+    triples = pos.select("store", week_start("pos_date").alias("week_start"), "account").distinct()
+    return triples.groupBy("store", "week_start").agg(F.count("account").cast("double").alias("est_accounts"))
 
 
 def sample_orders_for_audit(spark: SparkSession, source: str, fraction: float = 0.02, seed: int = 42) -> DataFrame:

@@ -110,5 +110,5 @@ def order_intake_by_store_day(current_lines: DataFrame) -> DataFrame:
     return dated.groupBy("store", F.col("delivery_day").alias("delivery_date")).agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
