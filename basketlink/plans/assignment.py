@@ -11,7 +11,8 @@ exactly one the greedy rule takes, whatever else is taken before it; each
 round therefore assigns all locally dominant candidates at once (two grouped
 minima and two joins) and removes their orders and receipts. Because greedy
 takes candidates in key order, an assignment's greedy step is its rank in key
-order among all assignments, which a distributed sort numbers.
+order among all assignments, which a distributed sort numbers
+(``number_in_order``).
 
 Connected clusters of orders and receipts are found by minimum-label
 propagation over the candidate edges, one pair of grouped minima per round,
@@ -20,7 +21,7 @@ with the labels checkpointed between rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlink.operators import matching as m
@@ -68,9 +69,33 @@ def assign_one_to_one(candidates: DataFrame, max_rounds: int = 10_000) -> DataFr
     spark = candidates.sparkSession
     if taken is None:
         return spark.createDataFrame([], "order_id bigint, txn_id bigint, store bigint, qty_diff double, assign_step bigint")
-    ordered = taken.select("key", "order_id", "txn_id", "store", "qty_diff").orderBy("key")
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (p[0]["order_id"], p[0]["txn_id"], p[0]["store"], p[0]["qty_diff"], p[1] + 1))
-    return spark.createDataFrame(numbered, "order_id bigint, txn_id bigint, store bigint, qty_diff double, assign_step bigint")
+    numbered = number_in_order(taken.select("key", "order_id", "txn_id", "store", "qty_diff"), "key")
+    return numbered.select("order_id", "txn_id", "store", "qty_diff", F.col("position").alias("assign_step"))
+
+
+def number_in_order(df: DataFrame, key: str) -> DataFrame:
+    """Add ``position``: 1, 2, ... in ascending ``key`` order, computed without one task.
+
+    The rows are range-partitioned and sorted by ``key``; each row's place in
+    its partition comes from ``monotonically_increasing_id`` (partition id in
+    the upper 31 bits, record number in the lower 33), and each partition's
+    offset is the count of rows in the partitions before it, from a table with
+    one row per partition.
+    """
+    ordered = keep(
+        df.orderBy(key)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_part = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .withColumn("position", F.col("_offset") + in_part + 1)
+        .drop("_part", "_id", "_offset")
+    )
 
 
 def one_to_one_assignment(spark: SparkSession, source: str) -> DataFrame:

@@ -72,3 +72,13 @@ def test_components_equal_union_find(spark):
     df = spark.createDataFrame(edges, "order_id bigint, txn_id bigint")
     got = {r.order_id: r.component_id for r in connected_components(df).collect()}
     assert got == union_find(edges)
+
+
+def test_number_in_order_is_consecutive_across_partitions(spark):
+    from basketlink.plans.assignment import number_in_order
+
+    rng = random.Random(9)
+    keys = rng.sample(range(1_000_000), 20_000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(16)
+    got = {r.k: r.position for r in number_in_order(df, "k").collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
