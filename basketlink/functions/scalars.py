@@ -26,11 +26,13 @@ def parse_export_date(c: str | Column) -> Column:
     """Date from the leading ``YYYY-MM-DD`` or ``YYYY/MM/DD`` of an export text.
 
     ``NA``, impossible calendar dates and null all give null; trailing text such
-    as a time of day is ignored.
+    as a time of day is ignored. The pattern already fixes the text to
+    ``YYYY-MM-DD``, so a plain (try) cast parses it, which is cheaper per row
+    than a formatter-based ``to_date``.
     """
     lead = F.regexp_extract(col_of(c), EXPORT_DATE_PATTERN, 1)
     iso = F.regexp_replace(lead, "/", "-")
-    return F.when(lead != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(lead != "", iso.try_cast("date"))
 
 
 def shorten_upc(c: str | Column, max_len: int = MAX_SHORT_UPC_LENGTH) -> Column:

@@ -39,10 +39,14 @@ def test_exact_round_of_decimals_and_zero(spark):
 
 
 def test_export_dates_and_codes(spark):
-    texts = ["2025-02-03", "2025/02/03 10:00:00", "NA", None, "2025-02-30", "03/02/2025"]
+    texts = ["2025-02-03", "2025/02/03 10:00:00", "NA", None, "2025-02-30", "03/02/2025",
+             "2024/02/29", "2025/02/29", "2025-13-01", "2025-00-10", "2025-02-03T09:00:00",
+             " 2025-02-03", "20250203", "2025-2-3"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r.d for r in df.select(parse_export_date("s").alias("d")).collect()]
-    assert got == [dt.date(2025, 2, 3), dt.date(2025, 2, 3), None, None, None, None]
+    assert got == [dt.date(2025, 2, 3), dt.date(2025, 2, 3), None, None, None, None,
+                   dt.date(2024, 2, 29), None, None, None, dt.date(2025, 2, 3),
+                   None, None, None]
     codes = ["012345678905", "4011", "123456789 ", None, "12345678"]
     df = spark.createDataFrame([(c,) for c in codes], "s string")
     got = [r.u for r in df.select(shorten_upc("s").alias("u")).collect()]
