@@ -87,3 +87,45 @@ def test_maintained_matching_equals_batch_matching(spark, data_dir, tmp_path):
     result, alerts = maintain_matches(spark, *args)
     assert bag(result) == bag(matches(spark, source, start, end))
     assert alerts.join(result, "order_id", "left_semi").count() == 0
+
+
+def test_refresh_recomputes_only_the_changed_city(spark, data_dir, tmp_path):
+    from basketlink.sources.tables import Tables, read_products, read_stores
+    from basketlink.streaming.matching import (
+        StreamFolders, changed_cities, city_fingerprints, ingest_both, refresh_matches,
+    )
+    from basketlink.schema import ORDER_LINES, POS_LINES
+
+    source = str(data_dir / "sf0.001")
+    stores = read_stores(spark, source)
+    pos = read_pos_lines(spark, source)
+    lines = read_order_lines(spark, source)
+    city = stores.where(F.col("city").isNotNull()).agg(F.min("city")).first()[0]
+    city_pos = pos.join(stores.where(F.col("city") == city).select("store"), "store", "left_semi")
+    cut = city_pos.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    late = city_pos.where(F.col("loaded_at") > F.lit(cut)).select(*pos.columns)
+    early = pos.exceptAll(late)
+    early.coalesce(1).write.parquet(str(tmp_path / "pos" / "a"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "orders" / "a"))
+    start, end = dt.date(2025, 2, 1), dt.date(2025, 5, 10)
+    folders = StreamFolders(str(tmp_path / "state"))
+    landing = (str(tmp_path / "orders" / "*"), str(tmp_path / "pos" / "*"))
+    ingest_both(spark, *landing, folders)
+    refresh_matches(spark, folders, source, start, end)
+
+    late.coalesce(1).write.parquet(str(tmp_path / "pos" / "b"))
+    ingest_both(spark, *landing, folders)
+    tables = Tables(
+        order_lines=spark.read.schema(ORDER_LINES).parquet(folders.order_arrivals),
+        pos_lines=spark.read.schema(POS_LINES).parquet(folders.pos_arrivals),
+        stores=stores,
+        products=read_products(spark, source),
+    )
+    state = spark.read.parquet(folders.state)
+    assert {r.city for r in changed_cities(city_fingerprints(tables), state).collect()} == {city}
+    result, _ = refresh_matches(spark, folders, source, start, end)
+    assert bag(result) == bag(matches(spark, source, start, end))
+    # nothing new landed: no city changes and the result stays the same
+    again, _ = refresh_matches(spark, folders, source, start, end)
+    assert changed_cities(city_fingerprints(tables), spark.read.parquet(folders.state)).count() == 0
+    assert bag(again) == bag(result)
