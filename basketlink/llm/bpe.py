@@ -124,7 +124,8 @@ class ByteBpe:
         return [list(compress(tokens[a:b], kept[a:b])) for a, b in zip(starts, ends)]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = [[p.encode() for p in self.split(c)] for c in chunks]
+        # A chunk of letters after at most one space is a piece already.
+        pieces = [[c.encode()] if c.removeprefix(" ").isalpha() else [p.encode() for p in self.split(c)] for c in chunks]
         distinct = set().union(*pieces)
         ids = {p: [self.ranks[p]] for p in distinct & self.ranks.keys()}
         rest = list(distinct - ids.keys())
@@ -180,6 +181,9 @@ def decode_documents(docs: DataFrame, ranks_file: str, ids: str = "ids", decoded
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = load(ranks_file)
-        return pa.array([bpe.decode(i.as_py() or []) for i in ids], pa.binary())
+        ids = ids.fill_null([])
+        ends = ids.offsets.to_numpy()
+        tokens = ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([bpe.decode(tokens[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return docs.withColumn(decoded, decode.asNondeterministic()(F.col(ids)))

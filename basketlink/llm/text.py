@@ -17,10 +17,15 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # White space as Unicode defines it. Python's own \s also takes in the control
 # characters U+001C to U+001F, which tokenizers treat as ordinary symbols.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters, and the ASCII marks that end a run of them in every BPE split pattern.
+_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_MARKS = r"!-/:-@\[-`{-~"
+_CHUNK = re.compile(
+    f"[{_SPACE}]*[{_LATIN}]++(?![^{_SPACE}{_MARKS}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+)
 
-# Entries a worker remembers before it starts afresh.
-MEMO_ENTRIES = 600_000
+# The most entries that a worker remembers.
+MEMO_ENTRIES = 400_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -29,10 +34,11 @@ def words_of(text: str) -> list[bytes]:
 
 
 def chunks_of(text: str) -> list[str]:
-    """``text`` cut before each run of white space.
+    """``text`` cut before each run of white space, and between a word and its punctuation.
 
-    Byte-level BPE patterns never let a piece reach from a visible character
-    over into the white space after it, so each chunk can be encoded alone.
+    Byte-level BPE patterns never let a piece reach from a visible character over into
+    the white space after it, nor from a letter into a punctuation mark, so each chunk
+    can be encoded alone.
     """
     return _CHUNK.findall(text)
 
@@ -53,8 +59,9 @@ def in_groups(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[lis
 class Memo(dict):
     """Remembers a function's results per key, filled for many new keys at once.
 
-    It starts afresh once it holds more than ``MEMO_ENTRIES``, so its memory is
-    bounded whatever the vocabulary of the corpus.
+    Beyond ``MEMO_ENTRIES`` it forgets the later half of its entries and keeps the
+    earlier one, since common words turn up first. So its memory is bounded whatever
+    the vocabulary of the corpus.
     """
 
     def __init__(self, compute: Callable[[list], Iterable]):
@@ -62,11 +69,10 @@ class Memo(dict):
         self.compute = compute
 
     def learn(self, keys: set) -> None:
-        new = [k for k in keys if k not in self]
-        if len(self) + len(new) > MEMO_ENTRIES and self:
-            self.clear()
-            new = list(keys)
-        if new:
+        if len(self) > MEMO_ENTRIES:
+            for key in [*self][MEMO_ENTRIES // 2 :]:
+                del self[key]
+        if new := [k for k in keys if k not in self]:
             self.update(zip(new, self.compute(new)))
 
 

@@ -14,6 +14,36 @@ import numpy as np
 _ONE = np.uint64(1)
 
 
+# Rows moved at a time, so that what is at hand fits the processor's cache.
+_STEP = 1 << 16
+
+
+def _part(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The values whose bit is 0, then those whose bit is 1, each in their old order."""
+    parted = np.empty_like(values)
+    zero, one = 0, len(values) - np.count_nonzero(bits)
+    for low in range(0, len(values), _STEP):
+        some, bit = values[low : low + _STEP], bits[low : low + _STEP]
+        zeros, ones = np.compress(~bit, some), np.compress(bit, some)
+        parted[zero : zero + len(zeros)] = zeros
+        parted[one : one + len(ones)] = ones
+        zero, one = zero + len(zeros), one + len(ones)
+    return parted
+
+
+def _join(parted: np.ndarray, bits: np.ndarray, one: int) -> np.ndarray:
+    """Undo ``_part``; ``one`` is where the values with bit 1 begin."""
+    values = np.empty_like(parted)
+    zero = 0
+    for low in range(0, len(values), _STEP):
+        some, bit = values[low : low + _STEP], bits[low : low + _STEP]
+        zeros, ones = np.flatnonzero(~bit), np.flatnonzero(bit)
+        some[zeros] = parted[zero : zero + len(zeros)]
+        some[ones] = parted[one : one + len(ones)]
+        zero, one = zero + len(zeros), one + len(ones)
+    return values
+
+
 class BitPlane:
     """A packed row of bits with rank and select."""
 
@@ -60,19 +90,15 @@ class WaveletMatrix:
         for shift in reversed(range(levels)):
             bits = (rest >> shift & 1).astype(bool)
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            rest = np.concatenate([np.compress(~bits, rest), np.compress(bits, rest)])
+            rest = _part(rest, bits)
         return cls(planes, len(tokens))
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
         values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits = plane.bits()
             values[plane.zeros :] |= values.dtype.type(1 << shift)
-            above = np.empty_like(values)
-            above[np.flatnonzero(~bits)] = values[: plane.zeros]
-            above[np.flatnonzero(bits)] = values[plane.zeros :]
-            values = above
+            values = _join(values, plane.bits(), plane.zeros)
         return values.astype(np.uint32)
 
     def access(self, at: np.ndarray) -> np.ndarray:
