@@ -112,7 +112,10 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                         ["query_id", "id", "score"],
                     )
 
-    chosen = pairs.select("ids", "matrix", "query_ids", "query_matrix", "width").mapInArrow(
+    # The join gathers all that meet a block of queries; each pair is work for a task of its own.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pairs.select("ids", "matrix", "query_ids", "query_matrix", "width").repartition(tasks)
+    chosen = spread.mapInArrow(
         scored, "query_id long, id long, score long"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
