@@ -21,6 +21,8 @@ with the labels checkpointed between rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ def assignment_key() -> F.Column:
     )
 
 
-def assign_one_to_one(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def assign_one_to_one(candidates: DataFrame) -> DataFrame:
     """Greedy one-to-one assignment of the candidate rows (19 result columns).
 
     Returns ``order_id, txn_id, store, qty_diff, assign_step``.
     """
     edges = keep(candidates.select(*MATCH_COLUMNS).distinct().withColumn("key", assignment_key()))
     taken: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         if edges.isEmpty():
             break
         best_order = edges.groupBy("order_id").agg(F.min("key").alias("key"))
@@ -104,7 +106,7 @@ def one_to_one_assignment(spark: SparkSession, source: str) -> DataFrame:
     return assign_one_to_one(result)
 
 
-def exclusive_rematch(spark: SparkSession, source: str, max_rounds: int = 50) -> DataFrame:
+def exclusive_rematch(spark: SparkSession, source: str) -> DataFrame:
     """Re-match orders that lost a shared receipt against receipts not yet taken.
 
     Round 1 assigns one to one from the full-range matching. Each later round
@@ -113,7 +115,7 @@ def exclusive_rematch(spark: SparkSession, source: str, max_rounds: int = 50) ->
     """
     tables = load_tables(spark, source)
     assigned: DataFrame | None = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if assigned is None:
             orders, receipts = tables.order_lines, tables.pos_lines
         else:
@@ -130,12 +132,12 @@ def exclusive_rematch(spark: SparkSession, source: str, max_rounds: int = 50) ->
     return assigned.select("order_id", "txn_id", F.col("round_no").cast("int").alias("round_no"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every order of a bipartite (order_id, txn_id) edge list with the least
     order id of its connected cluster. Returns ``order_id, component_id``."""
     edges = keep(edges.select("order_id", "txn_id").distinct())
     labels = keep(edges.groupBy("order_id").agg(F.col("order_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         receipt_label = edges.join(labels, "order_id").groupBy("txn_id").agg(F.min("label").alias("label"))
         new_labels = keep(
             edges.join(receipt_label, "txn_id").groupBy("order_id").agg(F.min("label").alias("label"))

@@ -27,8 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlink.schema import ORDER_LINES, POS_LINES
 
-# How long after a line's first arrival a reload of it is still recognised.
-RELOAD_HORIZON = "30 days"
 BATCH = "ingest_batch"
 
 
@@ -48,9 +46,14 @@ def order_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def unique_pos_lines(stream: DataFrame, reload_horizon: str = RELOAD_HORIZON) -> DataFrame:
-    """The first arrival of every ``(txn_id, line_no)`` of a receipt-line stream."""
-    return stream.withWatermark("loaded_at", reload_horizon).dropDuplicatesWithinWatermark(["txn_id", "line_no"])
+def unique_pos_lines(stream: DataFrame) -> DataFrame:
+    """The first arrival of every ``(txn_id, line_no)`` of a receipt-line stream.
+
+    There is no watermark: a line counts however late it arrives and in whatever
+    order files land. The keys seen stay in the query's state, so a long-running
+    stream should keep its state in RocksDB.
+    """
+    return stream.dropDuplicates(["txn_id", "line_no"])
 
 
 def _run(query_writer, available_now: bool) -> StreamingQuery:

@@ -20,8 +20,6 @@ from basketlink.options import DEFAULT
 from basketlink.streaming.ingest import BATCH, pos_stream, unique_pos_lines, write_batch_log
 
 LATE_DAYS = 2
-# Arrival-time lateness tolerated before an hour of load volume is final.
-LOAD_WATERMARK = "2 hours"
 
 
 def lag_days() -> F.Column:
@@ -49,9 +47,9 @@ def start_hourly_load_volume(
     An event-time window aggregation on arrival time in update mode: every
     trigger writes the hours it changed, with their full current counts, to
     its own partition of a log, and ``hourly_load_volume`` keeps each hour's
-    latest version. The watermark evicts an hour's state once it is closed.
+    latest version. There is no watermark, so rows count however late their file lands.
     """
-    rows = pos_stream(spark, landing).withWatermark("loaded_at", LOAD_WATERMARK)
+    rows = pos_stream(spark, landing)
     late = (F.col("pos_date") < F.date_sub(utc_date("loaded_at"), LATE_DAYS)).cast("int")
     per_hour = rows.groupBy(F.window("loaded_at", "1 hour").alias("w"), "store").agg(
         F.count(F.lit(1)).alias("arrived_rows"),
