@@ -50,7 +50,8 @@ def project(df: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
 def line_ratio_key(options: MatchOptions) -> tuple[Column, str]:
     if options.line_ratio == "largest":
         return best(F.abs("line_ratio"), MAX)
-    return best(F.abs(F.col("line_ratio") - F.lit(1.0)), MIN)
+    # As decimals, so that 0.67 and 1.33 lie equally far from 1.
+    return best(F.abs(F.col("line_ratio").cast("decimal(38,2)") - 1), MIN)
 
 
 # ---------------------------------------------------------------------------
@@ -223,7 +224,8 @@ def city_upc_overlap(
     pairs = F.col("matched_count")
 
     def mean(c: str) -> Column:
-        return F.col(c).cast("double") / pairs
+        # Whole hundredths divide exactly rounded, so the mean of equal amounts is that amount.
+        return (F.col(c) * 100).cast("double") / (pairs * 100)
 
     return project(
         grouped.select(
@@ -349,8 +351,15 @@ def match_by_amount(
 
 
 def sales_gap(options: MatchOptions = DEFAULT) -> Column:
-    gap = F.col("order_sales") - F.col("pos_sales")
-    return gap if options.sales_gap == "signed" else F.abs(gap)
+    if options.sales_gap == "signed":
+        return F.col("order_sales") - F.col("pos_sales")
+    return absolute_sales_gap()
+
+
+def absolute_sales_gap() -> Column:
+    """The gap as a decimal, so that equal gaps between different amounts tie."""
+    exact = "decimal(30,12)"
+    return F.abs(F.col("order_sales").cast(exact) - F.col("pos_sales").cast(exact))
 
 
 def select_final_matches(

@@ -40,7 +40,7 @@ def assignment_key() -> F.Column:
     a hash of the whole row so that candidates differing elsewhere stay distinct."""
     return F.struct(
         (-F.col("is_tender")).alias("k1"),
-        F.abs(F.col("order_sales") - F.col("pos_sales")).alias("k2"),
+        m.absolute_sales_gap().alias("k2"),
         F.col("qty_diff").alias("k3"),
         (-F.col("matched_count")).alias("k4"),
         F.col("order_id").alias("k5"),

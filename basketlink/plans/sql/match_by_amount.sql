@@ -115,9 +115,9 @@ c2 AS (
         ((CASE WHEN (olc) = 0 THEN NULL ELSE ((100*(matched_count))//(olc)) + CASE WHEN 2*((100*(matched_count))%(olc)) > (olc) OR (2*((100*(matched_count))%(olc)) = (olc) AND ((100*(matched_count))//(olc))%2 = 1) THEN 1 ELSE 0 END END) / 100.0) AS match_ratio,
         CAST(slc AS DOUBLE) / matched_count AS pos_line_count, sc AS substituted_count,
         ((CASE WHEN (slc) = 0 THEN NULL ELSE ((100*(CAST(olc AS HUGEINT) * matched_count))//(slc)) + CASE WHEN 2*((100*(CAST(olc AS HUGEINT) * matched_count))%(slc)) > (slc) OR (2*((100*(CAST(olc AS HUGEINT) * matched_count))%(slc)) = (slc) AND ((100*(CAST(olc AS HUGEINT) * matched_count))//(slc))%2 = 1) THEN 1 ELSE 0 END END) / 100.0) AS line_ratio,
-        CAST(oq AS DOUBLE) AS order_qty, CAST(sq AS DOUBLE) / matched_count AS pos_qty,
+        CAST(oq AS DOUBLE) AS order_qty, CAST(sq * 100 AS DOUBLE) / (matched_count * 100) AS pos_qty,
         ((CASE WHEN (CAST(matched_count AS HUGEINT) * 100) = 0 THEN NULL ELSE ((100*(CAST(abs(oq * matched_count - sq) * 100 AS HUGEINT)))//(CAST(matched_count AS HUGEINT) * 100)) + CASE WHEN 2*((100*(CAST(abs(oq * matched_count - sq) * 100 AS HUGEINT)))%(CAST(matched_count AS HUGEINT) * 100)) > (CAST(matched_count AS HUGEINT) * 100) OR (2*((100*(CAST(abs(oq * matched_count - sq) * 100 AS HUGEINT)))%(CAST(matched_count AS HUGEINT) * 100)) = (CAST(matched_count AS HUGEINT) * 100) AND ((100*(CAST(abs(oq * matched_count - sq) * 100 AS HUGEINT)))//(CAST(matched_count AS HUGEINT) * 100))%2 = 1) THEN 1 ELSE 0 END END) / 100.0) AS qty_diff,
-        CAST(os AS DOUBLE) AS order_sales, CAST(ss AS DOUBLE) / matched_count AS pos_sales
+        CAST(os AS DOUBLE) AS order_sales, CAST(ss * 100 AS DOUBLE) / (matched_count * 100) AS pos_sales
     FROM c2raw
 ),
 m2 AS (
