@@ -11,19 +11,24 @@ Where many documents share a segment, they are not all paired. First each is
 compared with the least of them. Then only those that this left outside the
 segment's main component are compared with the others. A pair never compared lies
 in one component already, so components are exact.
+
+Texts are read only for pairs whose sketches are close enough. A sketch holds the
+parity of the number of shingles in each of its cells. One shingle more or less
+changes one parity, so two sketches never differ in more cells than the sets do in
+shingles, and no similar pair is lost.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlink.functions.joins import small_side
@@ -41,6 +46,8 @@ BAND_GROWTH = 1.5
 COMPARISON_COST = 20
 # How likely an unrelated document shares one shingle more, given the others of a segment.
 SHARED_SHINGLE = 0.6
+# A sketch has 64 cells in each of so many numbers.
+SKETCH = [f"cells_{i}" for i in range(8)]
 
 
 class WordHashes(dict):
@@ -146,8 +153,30 @@ def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the shingles, as packed bits."""
+    cells = 64 * len(SKETCH)
+    held = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits(held & 1).view(np.int64)
+
+
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """False only where the sketches prove two sets less similar than ``percent``.
+
+    ``one`` and ``other`` are the prefixes of their columns. Sets without a sketch pass.
+    """
+    cells = (F.bit_count(F.col(one + c).bitwiseXOR(F.col(other + c))) for c in SKETCH)
+    apart = reduce(Column.__add__, cells)
+    both = F.col(f"{one}n_shingles") + F.col(f"{other}n_shingles")
+    return F.coalesce(apart * (100 + percent) <= both * (100 - percent), F.lit(True))
+
+
+def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(prefix + c) for c in rows.columns])
+
+
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``digest`` of its words, and index ``keys``.
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``digest`` of its words, index ``keys`` and its sketch.
 
     Of equal texts within one task only the first carries keys.
     """
@@ -155,7 +184,7 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, sketches = [], [], [], []
             for text in batch.column(1):
                 words = words_of(text.as_py() or "")
                 digest = xxhash.xxh3_128_digest(b" ".join(words)) if words else None
@@ -163,22 +192,27 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sizes.append(len(shingles))
                 digests.append(digest)
                 keys.append(index_keys(shingles[:0] if digest in met else shingles, percent))
+                sketches.append(sketch_of(shingles))
                 met.add(digest)
             ends = np.cumsum([0] + [len(k) for k in keys], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))
+            cells = np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["doc_id", "n_shingles", "digest", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, *map(pa.array, cells)],
+                ["doc_id", "n_shingles", "digest", "keys", *SKETCH],
             )
 
     found = docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, digest binary, keys array<long>"
+        profile, "doc_id long, n_shingles long, digest binary, keys array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
     )
     return saved(found, "profiles")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar enough, decided on the shingles themselves."""
+    pairs = saved(pairs, "close-pairs")
+    involved = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = lru_cache(maxsize=16)(lambda text: shingle_set(text, size))
@@ -223,13 +257,19 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         .select("key", "doc_id", "least").distinct(),
         "segment-members",
     )
-    sharing = small_side(members.select("doc_id").distinct())
-    texts = saved(
-        usable.join(sharing, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")), "shared-texts"
+    # Rows that repeat an id have no sketch, since their texts may differ.
+    alone = F.count("*") == 1
+    sketches = known.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), *[F.when(alone, F.max(c)).alias(c) for c in SKETCH]
     )
 
     to_least = members.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
-    links = saved(verified(to_least, texts, shingle_words, percent).union(copies), "similar-to-least")
+    close_to_least = (
+        to_least.join(prefixed(sketches, "a_"), F.col("a") == F.col("a_doc_id"))
+        .join(prefixed(sketches, "b_"), F.col("b") == F.col("b_doc_id"))
+        .where(may_be_similar("a_", "b_", percent)).select("a", "b")
+    )
+    links = saved(verified(close_to_least, usable, shingle_words, percent).union(copies), "similar-to-least")
     so_far = connected_components(links)
 
     # What stands outside a segment's largest component is compared with all the others.
@@ -242,15 +282,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
     )
     split = main.where("components > 1").select("key", "main")
-    outside = placed.join(split, "key").where("component != main").select(
-        "key", F.col("doc_id").alias("other"), F.col("component").alias("other_component")
-    )
+    divided = saved(placed.join(split, "key").join(sketches, "doc_id"), "divided-segments")
+    outside = prefixed(divided.where("component != main").drop("main"), "other_")
+    among = (F.col("key") == F.col("other_key")) & (F.col("component") != F.col("other_component"))
     open_pairs = (
-        placed.join(outside, "key").where("component != other_component")
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+        divided.join(outside, among & may_be_similar("", "other_", percent))
+        .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct()
         .join(to_least, ["a", "b"], "left_anti")
     )
-    more = verified(open_pairs, texts, shingle_words, percent)
+    more = verified(open_pairs, usable, shingle_words, percent)
     components = connected_components(links.union(more))
     sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(components, F.col("doc_id") == F.col("node"), "left").select(

@@ -38,6 +38,24 @@ def test_near_duplicates_equal_all_pairs(documents, size, percent):
     assert len(set(component.values())) < len(component)
 
 
+def test_sketches_differ_in_no_more_cells_than_sets_in_shingles():
+    rng = random.Random(5)
+    words = [f"w{i}".encode() for i in range(700)]
+    for length in (1, 30, 700):
+        other = [w if rng.random() < 0.9 else b"new" for w in words[:length]]
+        one, other = (near_duplicates.shingle_hashes(w, 2) for w in (words[:length], other))
+        apart = near_duplicates.sketch_of(one) ^ near_duplicates.sketch_of(other)
+        assert sum(int(cells).bit_count() for cells in apart.view("uint64")) <= len({*one} ^ {*other})
+
+
+def test_repeated_ids_link_by_their_greatest_text(documents):
+    words = [f"w{i}" for i in range(40)]
+    text, near = " ".join(words), " ".join([*words[:-1], "x"])
+    rows = [(1, text), (2, near), (2, "a b c d e"), (2, near), (3, "z")]
+    found = near_duplicates.near_duplicate_components(documents(rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_shared_lines_stay_in_the_last_document(documents):
     shared = "This line stands in many documents."
     rows = [(1, f"one\n {shared.upper()}\nend"), (2, shared), (3, f"{shared}\n{shared}"), (4, None), (5, "short\nshort"),
