@@ -2,19 +2,17 @@
 
 Rather than searching each word for its next merge, a worker takes all new words
 of a batch of documents at once. An inverted index leads from a merge to every
-position in those words where its token pair stands; merges are replayed in rank
-order, and each touches only its positions and their neighbours.
+position in those words where its token pair stands. It is kept in rank order, so
+merges are replayed from the front, and each touches only its own position and the
+neighbours.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
-from bisect import bisect_right
-from collections import defaultdict
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import chain, compress
+from heapq import heappop, heappush
+from sys import byteorder
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +26,18 @@ from basketlink.llm.workers import ship_package
 # How the rank files' vocabularies split text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words merged together: few enough for their index to stay in the processor's cache.
-BLOCK = 1000
+# Words merged together: few enough for their index to stay small and quick.
+BLOCK = 200
 
 
-class PairRanks(dict):
-    """The rank of the token that two neighbours merge into, -1 where there is none.
-
-    Keyed by ``left << 32 | right`` and filled as pairs turn up.
-    """
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
-
-    def __missing__(self, pair: int) -> int:
-        joined = self.bytes_of[pair >> 32] + self.bytes_of[pair & 0xFFFFFFFF]
-        self[pair] = rank = self.ranks.get(joined, -1)
-        return rank
+def merges_of(ranks: dict[bytes, int]) -> dict[int, int]:
+    """The rank of the token that two neighbours merge into, keyed by ``left << 32 | right``."""
+    return {
+        ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
 
 
 class ByteBpe:
@@ -54,10 +45,11 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.pair_ranks = PairRanks(ranks)
-        self.bytes_of = self.pair_ranks.bytes_of
+        self.merges = merges_of(ranks)
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.single = [ranks[bytes([b])] for b in range(256)]
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self.ids_of = Memo(self._encode_chunks)
 
     @classmethod
@@ -66,73 +58,61 @@ class ByteBpe:
             pairs = (line.split() for line in lines)
             return cls({base64.b64decode(p[0]): int(p[1]) for p in pairs if p})
 
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word, all words merged together in rank order."""
-        merged = self.pair_ranks
-        # All words one after another; -1 after each ends it, and marks tokens merged away.
-        tokens: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(tokens))
-            tokens += map(self.single.__getitem__, word)
-            tokens.append(-1)
-        after = list(range(1, len(tokens) + 1))
-        before = list(range(-1, len(tokens) - 1))
-        places: defaultdict[int, list[int]] = defaultdict(list)
-        for i, (left, right) in enumerate(zip(tokens, tokens[1:])):
-            if left >= 0 <= right and (rank := merged[left << 32 | right]) >= 0:
-                places[rank].append(i)
-        queue = list(places)
-        heapify(queue)
-        while queue:
-            rank = heappop(queue)
-            found = places.pop(rank, ())
-            held_until = 0
-            for i in sorted(found) if len(found) > 1 else found:
-                left = tokens[i]
-                j = after[i]
-                right = tokens[j]
-                # An earlier merge may have taken either token of this place.
-                if left < 0 or right < 0 or merged[left << 32 | right] != rank:
-                    continue
-                if i < held_until:
-                    if rank not in places:
-                        heappush(queue, rank)
-                    places[rank].append(i)
-                    continue
-                tokens[i], tokens[j] = rank, -1
-                after[i] = k = after[j]
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word as native 32-bit integers, all words merged together in rank order."""
+        text = np.frombuffer(b"".join(words), np.uint8)
+        size = len(text)
+        ends = np.cumsum([len(w) for w in words])
+        starts = np.append(0, ends[:-1])
+        # One position past the text stands for "no neighbour".
+        tokens = [*self.single[text].tolist(), -1]
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[ends - 1] = before[starts] = size
+        after, before = after.tolist(), before.tolist()
+        # The merge possible at each position, and the index of positions by merge.
+        possible = np.append(self.byte_pairs[text[:-1], text[1:]], [-1, -1])
+        possible[ends - 1] = -1
+        places = np.flatnonzero(possible >= 0)
+        index = np.sort(possible[places] * size + places).tolist()
+        possible = possible.tolist()
+        merge = self.merges.get
+        while index:
+            place = heappop(index)
+            rank = place // size
+            i = place - rank * size
+            # An earlier merge may have taken either token of this place.
+            if possible[i] != rank:
+                continue
+            j = after[i]
+            tokens[i], tokens[j] = rank, -1
+            possible[i] = possible[j] = -1
+            after[i] = k = after[j]
+            if k < size:
                 before[k] = i
-                sooner = False
-                if (right := tokens[k]) >= 0 and (new := merged[rank << 32 | right]) >= 0:
-                    if new not in places:
-                        heappush(queue, new)
-                    places[new].append(i)
-                    sooner = new <= rank
-                h = before[i]
-                if h >= 0 and (left := tokens[h]) >= 0 and (new := merged[left << 32 | rank]) >= 0:
-                    if new not in places:
-                        heappush(queue, new)
-                    places[new].append(h)
-                    sooner |= new <= rank
-                if sooner:
-                    # A better merge has arisen: it goes before this word's later places.
-                    word = bisect_right(starts, i)
-                    held_until = starts[word] if word < len(starts) else len(tokens)
-        kept = [*map((-1).__lt__, tokens)]
-        ends = [*starts[1:], len(tokens)]
-        return [list(compress(tokens[a:b], kept[a:b])) for a, b in zip(starts, ends)]
+                possible[i] = new = merge(rank << 32 | tokens[k], -1)
+                if new >= 0:
+                    heappush(index, new * size + i)
+            h = before[i]
+            if h < size:
+                possible[h] = new = merge(tokens[h] << 32 | rank, -1)
+                if new >= 0:
+                    heappush(index, new * size + h)
+        left = np.array(tokens[:-1], np.int32)
+        kept = left >= 0
+        ids = left[kept].tobytes()
+        bounds = np.append(0, 4 * np.cumsum(kept)[ends - 1]).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # A chunk of letters after at most one space is a piece already.
         pieces = [[c.encode()] if c.removeprefix(" ").isalpha() else [p.encode() for p in self.split(c)] for c in chunks]
         distinct = set().union(*pieces)
-        ids = {p: [self.ranks[p]] for p in distinct & self.ranks.keys()}
+        ids = {p: self.ranks[p].to_bytes(4, byteorder) for p in distinct & self.ranks.keys()}
         rest = list(distinct - ids.keys())
         for i in range(0, len(rest), BLOCK):
             block = rest[i : i + BLOCK]
             ids.update(zip(block, self.replay(block)))
-        return [array("i", chain.from_iterable(map(ids.__getitem__, ps))).tobytes() for ps in pieces]
+        return [b"".join(map(ids.__getitem__, ps)) for ps in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as native 32-bit integers."""
