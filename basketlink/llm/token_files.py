@@ -54,7 +54,9 @@ class DocumentEncoder:
             ends = np.searchsorted(np.cumsum(self.token_bytes[tokens]), chunk_ends) + 1
             ids.update(zip(some, (tokens[a:b].tobytes() for a, b in zip([0, *ends], ends))))
         alone = [c for c in chunks if c not in ids]
-        ids.update(zip(alone, (tokens.tobytes() for tokens in self._ids(alone))))
+        for low in range(0, len(alone), 2000):
+            some = alone[low : low + 2000]
+            ids.update(zip(some, (tokens.tobytes() for tokens in self._ids(some))))
         return [ids[c] for c in chunks]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -106,7 +108,7 @@ def write_token_files(
 
     Returns the manifest: ``path``, ``n_tokens`` and ``start``, the tokens of all
     shards before. Null texts count as empty, null ids come first, and rows of one
-    id follow each other in order of their text. A document is never split, so a
+    id follow each other in order of their text's hash. A document is never split, so a
     shard can exceed ``shard_tokens`` by one document. An empty table gives an
     empty manifest.
     """
@@ -137,7 +139,8 @@ def write_token_files(
         if ids:
             yield flush()
 
-    ordered = docs.select(F.col(id_column), F.col(text)).orderBy(F.col(id_column).asc_nulls_first(), F.col(text))
+    # Sorting samples its keys, so whole texts should not be among them.
+    ordered = docs.select(F.col(id_column), F.col(text)).orderBy(F.col(id_column).asc_nulls_first(), F.xxhash64(text))
     written = saved(ordered.mapInArrow(write, "task long, number long, path string, n_tokens long"), "token-manifest")
     # One row per shard, so the running total over all of them is small.
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
