@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlink.llm import (
-    bpe, language, licenses, line_dedup, mixing, near_duplicates, quality, token_files, topk, warc,
+    bpe, language, licenses, line_dedup, mixing, near_duplicates, quality, sentence_pieces, token_files,
+    topk, warc,
 )
 from basketlink.sources.tables import table_path
 
@@ -101,3 +102,15 @@ def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
     return licenses.scan_licenses(_table(spark, source, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
     )
+
+
+def encode_and_decode_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Piece counts and digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_documents(_table(spark, source, "documents").select("doc_id", "text"), model)
+    listed = F.concat_ws(",", F.col("pieces.ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

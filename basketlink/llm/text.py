@@ -59,18 +59,19 @@ def in_groups(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[lis
 class Memo(dict):
     """Remembers a function's results per key, filled for many new keys at once.
 
-    Beyond ``MEMO_ENTRIES`` it forgets the later half of its entries and keeps the
+    Beyond ``entries`` it forgets the later half of its entries and keeps the
     earlier one, since common words turn up first. So its memory is bounded whatever
     the vocabulary of the corpus.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable]):
+    def __init__(self, compute: Callable[[list], Iterable], entries: int = MEMO_ENTRIES):
         super().__init__()
         self.compute = compute
+        self.entries = entries
 
     def learn(self, keys: set) -> None:
-        if len(self) > MEMO_ENTRIES:
-            for key in [*self][MEMO_ENTRIES // 2 :]:
+        if len(self) > self.entries:
+            for key in [*self][self.entries // 2 :]:
                 del self[key]
         if new := [k for k in keys if k not in self]:
             self.update(zip(new, self.compute(new)))
