@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlink.llm import (
-    bpe, language, licenses, line_dedup, mixing, near_duplicates, quality, sentence_pieces, token_files,
-    topk, warc,
+    bpe, hard_negatives, language, licenses, line_dedup, mixing, near_duplicates, quality, sentence_pieces,
+    token_files, topk, warc,
 )
 from basketlink.sources.tables import table_path
 
@@ -52,12 +52,17 @@ def mix_sources_evenly(spark: SparkSession, source: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, source, "documents"))
 
 
-def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
-    """The five best inner products for every fiftieth vector, in 1/256 steps."""
-    vectors = _table(spark, source, "embeddings").where("vec_id is not null and embedding is not null")
+def _in_steps(vectors: DataFrame) -> DataFrame:
+    """Sound vectors with ``weights``, their components in whole 1/256 steps."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     weights = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("int"))
-    rows = vectors.where(F.coalesce(sound, F.lit(False))).select(F.col("vec_id").alias("id"), weights.alias("weights"))
+    usable = vectors.where("vec_id is not null and embedding is not null").where(F.coalesce(sound, F.lit(False)))
+    return usable.withColumn("weights", weights).withColumnRenamed("vec_id", "id")
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector, in 1/256 steps."""
+    rows = _in_steps(_table(spark, source, "embeddings")).select("id", "weights")
     found = topk.top_k(rows, rows.where("id % 50 = 0"), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -114,3 +119,8 @@ def encode_and_decode_pieces(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def hard_negatives_of_each_hundredth(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled ``vectors``, in 1/256 steps."""
+    return hard_negatives.mine_hard_negatives(_in_steps(vectors), F.col("id") % 100 == 0)
