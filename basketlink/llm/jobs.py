@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlink.llm import (
     bpe, hard_negatives, language, licenses, line_dedup, mixing, near_duplicates, quality, sentence_pieces,
-    token_files, topk, warc,
+    spelling, token_files, topk, warc,
 )
 from basketlink.sources.tables import table_path
 
@@ -124,3 +124,8 @@ def encode_and_decode_pieces(spark: SparkSession, source: str) -> DataFrame:
 def hard_negatives_of_each_hundredth(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth of the labelled ``vectors``, in 1/256 steps."""
     return hard_negatives.mine_hard_negatives(_in_steps(vectors), F.col("id") % 100 == 0)
+
+
+def spelling_variants_of_documents(docs: DataFrame) -> DataFrame:
+    """Spelling variants among all words of the documents' texts."""
+    return spelling.spelling_variants(spelling.word_counts(docs))
