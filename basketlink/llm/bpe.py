@@ -10,6 +10,7 @@ neighbours.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from sys import byteorder
@@ -28,6 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Words merged together: few enough for their index to stay small and quick.
 BLOCK = 200
+# The most chunks of text that a worker remembers.
+CHUNKS_HELD = 200_000
+# Characters that are encoded, and tokens that are decoded, before their results are handed on.
+GROUP = 2_000_000
 
 
 def merges_of(ranks: dict[bytes, int]) -> dict[int, int]:
@@ -46,17 +51,10 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.merges = merges_of(ranks)
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
-        self.ids_of = Memo(self._encode_chunks)
-
-    @classmethod
-    def from_file(cls, path: str) -> ByteBpe:
-        with open(path, "rb") as lines:
-            pairs = (line.split() for line in lines)
-            return cls({base64.b64decode(p[0]): int(p[1]) for p in pairs if p})
+        self.ids_of = Memo(self._encode_chunks, CHUNKS_HELD)
 
     def replay(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word as native 32-bit integers, all words merged together in rank order."""
@@ -123,14 +121,23 @@ class ByteBpe:
             encoded += [b"".join(map(self.ids_of.__getitem__, c)) for c in chunks]
         return encoded
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+def ranks_in(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file by their bytes."""
+    with open(path, "rb") as lines:
+        pairs = (line.split() for line in lines)
+        return {base64.b64decode(p[0]): int(p[1]) for p in pairs if p}
 
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
-    """The vocabulary at ``path``, read once per worker process."""
-    return ByteBpe.from_file(path)
+    """The encoder for the vocabulary at ``path``, made once per worker process."""
+    return ByteBpe(ranks_in(path))
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each token of the vocabulary at ``path``, which is all that decoding needs."""
+    return {rank: token for token, rank in ranks_in(path).items()}
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -142,11 +149,15 @@ def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids:
     """
 
     ship_package(docs)
+
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoded = load(ranks_file).encode([t or "" for t in texts.to_pylist()])
-        offsets = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load(ranks_file)
+        for texts in batches:
+            for group in in_groups((t.as_py() or "" for t in texts), GROUP):
+                encoded = bpe.encode(group)
+                ends = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
     return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
@@ -158,12 +169,19 @@ def decode_documents(docs: DataFrame, ranks_file: str, ids: str = "ids", decoded
     """
 
     ship_package(docs)
+
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        bpe = load(ranks_file)
-        ids = ids.fill_null([])
-        ends = ids.offsets.to_numpy()
-        tokens = ids.values.to_numpy(zero_copy_only=False)
-        return pa.array([bpe.decode(tokens[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bytes_of = token_bytes(ranks_file).__getitem__
+        for ids in batches:
+            ids = ids.fill_null([])
+            ends = ids.offsets.to_numpy()
+            tokens = ids.values.to_numpy(zero_copy_only=False)
+            # Rows are handed on whenever so many tokens are decoded.
+            cuts = [0, *np.flatnonzero(np.diff(ends // GROUP)) + 1, len(ids)]
+            for low, high in zip(cuts, cuts[1:]):
+                some = zip(ends[low:high], ends[low + 1 : high + 1])
+                if low < high:
+                    yield pa.array([b"".join(map(bytes_of, tokens[a:b].tolist())) for a, b in some], pa.binary())
 
     return docs.withColumn(decoded, decode.asNondeterministic()(F.col(ids)))

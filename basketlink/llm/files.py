@@ -8,6 +8,8 @@ manifest: only files of attempts that Spark committed are listed in it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlink.sources.sinks import new_output_path, write_table
 
+BATCH_ROWS = 1000
+
 
 def open_new(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """A new file in ``folder`` (a path or URI), as its location and open stream."""
@@ -34,13 +38,29 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return new_output_path(spark, name)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Hand rows to Python a thousand at a time, since whole texts can be long.
+
+    Holds for what runs within the block; afterwards the session's own setting is back.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written as Parquet to the shared folder and read back.
 
     What follows starts from the files, so neither a lost executor nor a second
     use of the rows runs the work before them again.
     """
-    return write_table(rows, new_output_path(rows.sparkSession, name))
+    with small_batches(rows.sparkSession):
+        return write_table(rows, new_output_path(rows.sparkSession, name))
 
 
 def one_task_each(manifest: DataFrame) -> DataFrame:

@@ -121,7 +121,10 @@ def repeated_filter(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def suspected_lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Line keys (``_key``) that may occur in several documents, once per row that holds them."""
+    """Line keys (``_key``) that may occur in several documents, once per row that holds them.
+
+    They are saved, so that the filter leaves the executors at once.
+    """
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, text))
 
     def suspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,10 @@ def suspected_lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.binary()).take(some)], ["_id", "_key"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(f"`{id_column}`"), F.col(f"`{text}`")).mapInArrow(suspect, f"_id {kind}, _key binary")
+    suspects = docs.select(F.col(f"`{id_column}`"), F.col(f"`{text}`")).mapInArrow(suspect, f"_id {kind}, _key binary")
+    found = saved(suspects, "suspected-lines")
+    repeated.destroy()
+    return found
 
 
 _RESULTS = ("kept_text", "n_lines", "n_dropped")
@@ -154,7 +160,7 @@ def drop_shared_lines(
     any document with an id. Columns of the result columns' names are replaced.
     """
     ship_package(docs)
-    suspects = saved(suspected_lines(docs, id_column, text), "suspected-lines")
+    suspects = suspected_lines(docs, id_column, text)
     shared = (
         suspects.groupBy("_key").agg(F.count_distinct("_id").alias("_documents"), F.max("_id").alias("_keeper"))
         .where(F.col("_documents") >= min_documents)

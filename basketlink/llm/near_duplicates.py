@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from basketlink.functions.joins import small_side
 from basketlink.llm.components import connected_components
 from basketlink.llm.files import saved
-from basketlink.llm.text import MEMO_ENTRIES, words_of
+from basketlink.llm.text import words_of
 from basketlink.llm.workers import ship_package
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +46,8 @@ BAND_GROWTH = 1.5
 COMPARISON_COST = 20
 # How likely an unrelated document shares one shingle more, given the others of a segment.
 SHARED_SHINGLE = 0.6
+# The most words whose hashes a worker remembers.
+WORDS_HELD = 100_000
 # A sketch has 64 cells in each of so many numbers.
 SKETCH = [f"cells_{i}" for i in range(8)]
 
@@ -54,7 +56,7 @@ class WordHashes(dict):
     """64-bit hash per word, remembered within bounds."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > MEMO_ENTRIES:
+        if len(self) > WORDS_HELD:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

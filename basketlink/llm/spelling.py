@@ -155,7 +155,8 @@ def cells_of_lengths(words: DataFrame) -> dict[int, Cells]:
     """The upper levels of all trees, cut by a sample of the words."""
     totals = {r.length: r["count"] for r in words.groupBy("length").count().collect()}
     sample: dict[int, list[str]] = {length: [] for length in totals}
-    for row in words.select("word", "length").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect():
+    every = F.lit(-(-max(1, sum(totals.values())) // SAMPLE_WORDS))
+    for row in words.select("word", "length").where(F.pmod(F.xxhash64("word"), every) == 0).collect():
         sample[row.length].append(row.word)
     return {
         length: Cells(letter_counts(letters_of(some, length)), totals[length] / max(1, len(some)), f"{length}:")
