@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlink.llm.columns import OTHERS, restored, set_aside
 from basketlink.llm.text import struct
 from basketlink.llm.workers import ship_package
 
@@ -116,7 +117,8 @@ class Scanner:
         for k, near in windows.items():
             for low, high in near:
                 for m in self.patterns[k].finditer(text, low, min(high, len(text))):
-                    spans.append((m.start(), m.end(), self.notices[k].label, sum(m.fuzzy_counts)))
+                    notice = self.notices[k]
+                    spans.append((m.start(), m.end(), notice.label, sum(m.fuzzy_counts), len(notice.words)))
         return sorted(spans)
 
 
@@ -133,15 +135,14 @@ def scan(text: str | None) -> dict:
     places = scanner().phrase_places(f" {folded} ")
     spans = scanner().notice_spans(folded)
     exact = {label for _, label in places}
-    length = {n.label: len(n.words) for n in NOTICES}
-    certainty = [1.0] * bool(places) + [max(0.0, 1 - 2 * e / length[label]) for _, _, label, e in spans]
+    certainty = [1.0] * bool(places) + [max(0.0, 1 - 2 * edits / length) for *_, edits, length in spans]
     return {
         "n_words": len(words),
         "n_base": len(places),
         "first_word": min(places)[0] if places else None,
         "last_word": max(places)[0] if places else None,
         "base_labels": ",".join(sorted(exact)),
-        "labels": ",".join(sorted(exact | {label for _, _, label, _ in spans})),
+        "labels": ",".join(sorted(exact | {span[2] for span in spans})),
         "score": max(certainty, default=0.0),
         "spans": [dict(zip(("start", "end", "label", "edits"), s)) for s in spans],
     }
@@ -175,6 +176,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         found = [scan(t.as_py()) for t in texts]
         return struct(**{k: pa.array([x[k] for x in found], t) for k, t in _FIELDS.items()})
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in _FIELDS]
-    source = docs.select(*rest, F.col(f"`{text}`").alias("_text"))
-    return source.select(*rest, scanned.asNondeterministic()("_text").alias("_found")).select(*rest, "_found.*")
+    aside = set_aside(docs, text=text)
+    found = aside.select("text", OTHERS, scanned.asNondeterministic()("text").alias("found"))
+    names = [c for c in docs.columns if c not in _FIELDS]
+    return restored(found, [*names, *_FIELDS], {text: F.col("text")} | {c: F.col(f"found.{c}") for c in _FIELDS})

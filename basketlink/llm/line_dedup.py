@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlink.llm.columns import restored, set_aside
 from basketlink.llm.files import saved
 from basketlink.llm.text import struct
 from basketlink.llm.workers import ship_package
@@ -195,8 +196,12 @@ def drop_shared_lines(
 def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines that other documents keep; same columns.
 
-    ``n_chars``, where present, is brought in line with the new text.
+    ``n_chars``, where present, is brought in line with the new text; all other columns
+    stay as they are, whatever their names. Null texts become empty, rows that repeat an
+    id are treated alike, and an empty table stays empty.
     """
-    kept = drop_shared_lines(docs, min_documents)
-    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return kept.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    kept = drop_shared_lines(set_aside(docs, doc_id="doc_id", text="text"), min_documents)
+    known = {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        known["n_chars"] = F.length("kept_text").cast("long")
+    return restored(kept, docs.columns, known)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlink.llm.columns import restored, set_aside
 from basketlink.llm.text import ASCII_SPACE, struct
 from basketlink.llm.workers import ship_package
 
@@ -166,8 +167,12 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Documents that pass, without their failing lines; same columns as ``docs``.
 
-    ``n_chars``, where present, is brought in line with the new text.
+    ``n_chars``, where present, is brought in line with the new text; all other columns
+    stay as they are, whatever their names. Null and empty texts are not kept, repeated
+    rows are judged alike, and an empty table stays empty.
     """
-    judged = judge_documents(docs.withColumnRenamed("text", "_text"), "_text", rules).where("kept")
-    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    judged = judge_documents(set_aside(docs, text="text"), "text", rules).where("kept")
+    known = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        known["n_chars"] = F.length("clean_text").cast("long")
+    return restored(judged, docs.columns, known)
