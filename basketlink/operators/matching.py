@@ -19,7 +19,9 @@ store with a tenth of all rows) would multiply rows. Both sides are therefore
 first collapsed to one row per basket and code with a line count, and the join
 multiplies the counts; the means of the city pass are weighted the same way, so
 results are exact while each hot key contributes one row per order-receipt pair
-instead of one per line pair. AQE's skew-join handling splits what remains hot.
+instead of one per line pair. Beyond ``FEW_RECEIPT_LINES`` the matching does not form
+all these pairs either: it searches each order's closest receipts by its rarest codes
+(``operators.overlap``).
 
 Every operator accepts ``runs``: extra key columns that separate independent
 matchings computed in one job (for example one matching per delivery day).
@@ -33,13 +35,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlink.functions.joins import fits
 from basketlink.functions.ranking import MAX, MIN, best, keep_best
 from basketlink.functions.scalars import exact_round, round_ratio
 from basketlink.operators.orders import order_headers
+from basketlink.operators.overlap import closest_receipts
 from basketlink.operators.pos import receipt_headers
 from basketlink.options import DEFAULT, MatchOptions
 from basketlink.schema import MATCH_FIELDS
-from basketlink.sources.sinks import shared_dir
+from basketlink.sources.sinks import keep
+
+# Up to so many receipt lines, forming all pairs that share a code costs less than the
+# steps of a search that avoids them. Both give the same matches.
+FEW_RECEIPT_LINES = 2_000_000
 
 
 def project(df: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
@@ -90,16 +98,47 @@ def shortlist_store_candidates(overlap: DataFrame, runs: Sequence[str] = ()) ->
     )
 
 
+def closest_in_store(orders: DataFrame, pos: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    """The shortlist of the store pass, without pairing orders with every receipt that shares a code.
+
+    Tender comes first, so receipts with a platform-card line are searched alone. All
+    receipts are searched for the few orders that share no code with such a line.
+    """
+    place = [*runs, "store"]
+    key = [*place, "upc"]
+    order_side = orders.where(F.col("upc").isNotNull()).groupBy(*key, F.col("order_id").alias("order")).agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    with_card = pos.where(F.col("is_tender") == 1).select(*runs, "txn_id").distinct()
+
+    def receipts(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*key, F.col("txn_id").alias("receipt")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("is_tender").alias("t")
+        )
+
+    paid = keep(closest_receipts(order_side, receipts(pos.join(with_card, [*runs, "txn_id"], "left_semi")), key,
+                                 all_paid_first=True).where("paid > 0"))
+    without = keep(order_side.join(paid.select(*place, "order").distinct(), [*place, "order"], "left_anti"))
+    found = paid if without.isEmpty() else paid.unionByName(closest_receipts(without, receipts(pos), key))
+    return shortlist_store_candidates(
+        found.select(
+            *place, F.col("order").alias("order_id"), F.col("receipt").alias("txn_id"),
+            F.col("matched").alias("matched_count"), (F.col("paid").cast("double") / F.col("matched")).alias("is_tender"),
+        ),
+        runs,
+    )
+
+
 def store_candidate_metrics(
     shortlist: DataFrame, orders: DataFrame, pos: DataFrame, runs: Sequence[str] = ()
 ) -> DataFrame:
     """Shortlisted candidates with order and receipt header facts and the match metrics."""
     runs = list(runs)
     oh = order_headers(orders, runs).select(
-        *runs, "order_id", "delivery_date", "order_line_count", "order_qty", "substituted_count"
+        *runs, "order_id", "delivery_date", "order_line_count", "order_qty", "order_sales", "substituted_count"
     )
     rh = receipt_headers(pos, runs)
-    cand = shortlist.join(oh, [*runs, "order_id"], "left").join(rh, [*runs, "txn_id"], "left")
+    cand = shortlist.drop("order_sales").join(oh, [*runs, "order_id"], "left").join(rh, [*runs, "txn_id"], "left")
     return cand.select(
         *runs,
         "store",
@@ -119,7 +158,7 @@ def store_candidate_metrics(
         F.col("order_qty").cast("double").alias("order_qty"),
         F.col("pos_qty").cast("double").alias("pos_qty"),
         F.abs(F.col("order_qty") - F.col("pos_qty")).cast("double").alias("qty_diff"),
-        "order_sales",
+        F.col("order_sales").cast("double").alias("order_sales"),
         F.col("pos_sales").cast("double").alias("pos_sales"),
     )
 
@@ -145,9 +184,16 @@ def match_in_store(
     runs: Sequence[str] = (),
     overlap: DataFrame | None = None,
 ) -> DataFrame:
-    """Pass 1: each order's best receipt in its own store."""
-    overlap = store_upc_overlap(orders, pos, runs) if overlap is None else overlap
-    shortlist = shortlist_store_candidates(overlap, runs)
+    """Pass 1: each order's best receipt in its own store.
+
+    ``overlap`` takes all pairs of ``store_upc_overlap``, where a caller has them anyway.
+    """
+    if overlap is not None or fits(pos, FEW_RECEIPT_LINES):
+        shortlist = shortlist_store_candidates(store_upc_overlap(orders, pos, runs) if overlap is None else overlap, runs)
+    else:
+        shortlist = keep(closest_in_store(orders, pos, runs))
+        # Headers are formed for shortlisted receipts only.
+        pos = pos.join(shortlist.select(*runs, "txn_id").distinct(), [*runs, "txn_id"], "left_semi")
     cand = store_candidate_metrics(shortlist, orders, pos, runs)
     return project(best_store_match(cand, options, runs), runs)
 
@@ -178,10 +224,13 @@ def unsettled_orders(
 
 
 def city_upc_overlap(
-    orders: DataFrame, pos: DataFrame, unsettled: DataFrame, runs: Sequence[str] = ()
+    orders: DataFrame, pos: DataFrame, unsettled: DataFrame, runs: Sequence[str] = (), closest_only: bool = False
 ) -> DataFrame:
     """Unsettled orders paired with tender receipts of their city sharing codes.
 
+    With ``closest_only`` just the pairs that share the most lines of their order, which
+    are found without forming the others.
+
     One row per (order's store, order, receipt, sale date, line's delivery
     date, city), with pair counts, pair-weighted means of the receipt totals
     and the metrics of the store pass computed from those means.
@@ -205,6 +254,17 @@ def city_upc_overlap(
         F.sum("pos_line_count").alias("sl"),
         F.sum("pos_sales").alias("ss"),
     )
+    if closest_only:
+        # Structs, unlike plain columns, also match where a date is null.
+        order_side = order_side.withColumn("order", F.struct("store", "order_id", "delivery_date"))
+        pos_side = pos_side.withColumn("receipt", F.struct("txn_id", "pos_date"))
+        order_side, pos_side = keep(order_side), keep(pos_side)
+        found = closest_receipts(
+            order_side.select(*key, "order", "m"), pos_side.select(*key, "receipt", "n", "t"), key
+        )
+        closest = keep_best(found, [*runs, "order.order_id"], [best("matched", MAX)])
+        order_side = order_side.join(closest.select(*runs, "city", "order", "receipt"), [*runs, "city", "order"])
+        key = [*key, "receipt"]
     mn = F.col("m") * F.col("n")
     grouped = (
         order_side.join(pos_side, key, "inner")
@@ -266,7 +326,8 @@ def match_in_city(
     overlap: DataFrame | None = None,
 ) -> DataFrame:
     """Pass 2: best tender receipt in the order's city, for orders pass 1 left open."""
-    overlap = city_upc_overlap(orders, pos, unsettled, runs) if overlap is None else overlap
+    if overlap is None:
+        overlap = city_upc_overlap(orders, pos, unsettled, runs, closest_only=not fits(pos, FEW_RECEIPT_LINES))
     return best_city_match(overlap, runs)
 
 
@@ -419,10 +480,10 @@ def match_prepared(
     read more than once are materialised once (``keep``).
     """
     store_overlap = store_upc_overlap(orders, pos, runs)
-    store_matches = keep(match_in_store(orders, pos, options, runs, overlap=store_overlap))
+    store_matches = keep(match_in_store(orders, pos, options, runs))
     open_after_store = unsettled_orders(orders, store_matches, options.settle_qty_diff_store, runs)
     city_overlap = city_upc_overlap(orders, pos, open_after_store, runs)
-    city_matches = match_in_city(orders, pos, open_after_store, runs, overlap=city_overlap)
+    city_matches = match_in_city(orders, pos, open_after_store, runs)
     merged = keep(merge_store_city(store_matches, city_matches, options, runs))
     open_after_merge = unsettled_orders(orders, merged, options.settle_qty_diff_merged, runs)
     amount = match_by_amount(orders, pos, open_after_merge, runs)
@@ -442,13 +503,3 @@ def match_prepared(
         persisted=(store_matches, merged),
     )
 
-
-def keep(df: DataFrame) -> DataFrame:
-    """Materialise a stage that later stages read several times.
-
-    The stage is checkpointed into the session's shared checkpoint folder:
-    later stages read it back instead of recomputing it, their plans stay
-    small, and a lost executor costs no recomputation of earlier passes.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketlink.functions.joins import small_side
@@ -57,7 +57,7 @@ def flag_substitutions(lines: DataFrame, types: Sequence[str] = DEFAULT.substitu
     return lines.withColumn("substituted", F.col("fulfilled_type").isin(*types).cast("int"))
 
 
-def imputed_quantity(revenue: str = "revenue", unit_price: str = "unit_price") -> F.Column:
+def imputed_quantity(revenue: str = "revenue", unit_price: str = "unit_price") -> Column:
     """Revenue over unit price, exactly rounded half to even at 2 places; null if undefined."""
     return exact_round(revenue, unit_price, 2).cast("decimal(18,2)")
 
@@ -69,9 +69,20 @@ def impute_zero_qty(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sum_or_null(c: str) -> F.Column:
-    # A sum over a group with any null input is null, not the sum of the rest.
-    return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
+def _totals(window: WindowSpec | None = None) -> dict[str, Column]:
+    def over(value: Column) -> Column:
+        return value if window is None else value.over(window)
+
+    def sum_or_null(c: str) -> Column:
+        # A sum over a group with any null input is null, not the sum of the rest.
+        return F.when(over(F.count(c)) == over(F.count(F.lit(1))), over(F.sum(c)))
+
+    return {
+        "order_line_count": over(F.count(F.lit(1))),
+        "order_qty": sum_or_null("qty").cast("decimal(28,2)"),
+        "order_sales": sum_or_null("revenue").cast("decimal(28,2)"),
+        "substituted_count": sum_or_null("substituted").cast("bigint"),
+    }
 
 
 def order_totals(lines: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
@@ -80,17 +91,12 @@ def order_totals(lines: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataF
     A hash aggregate with map-side partial aggregation, so an order with very
     many lines is combined before the shuffle.
     """
-    return lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("order_line_count"),
-        _sum_or_null("qty").cast("decimal(28,2)").alias("order_qty"),
-        _sum_or_null("revenue").cast("decimal(28,2)").alias("order_sales"),
-        _sum_or_null("substituted").cast("bigint").alias("substituted_count"),
-    )
+    return lines.groupBy(*keys).agg(*[total.alias(name) for name, total in _totals().items()])
 
 
 def with_order_totals(lines: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
-    """Attach per-order totals to every line (aggregate, then join back on the key)."""
-    return lines.join(order_totals(lines, keys), list(keys), "inner")
+    """Attach per-order totals to every line, in one pass over the lines."""
+    return lines.withColumns(_totals(Window.partitionBy(*keys)))
 
 
 def attach_order_city(lines: DataFrame, stores: DataFrame) -> DataFrame:

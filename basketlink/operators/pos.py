@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlink.functions.joins import fits, small_side
@@ -129,19 +129,14 @@ def totals_keys(options: MatchOptions, runs: Sequence[str] = ()) -> list[str]:
     return [*runs, *grain]
 
 
-def pos_totals(pos: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Line count, quantity and sales per ``keys`` (partially aggregated map-side)."""
-    return pos.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pos_line_count"),
-        F.sum("qty").cast("decimal(28,2)").alias("pos_qty"),
-        F.sum("line_sales").cast("decimal(28,2)").alias("pos_sales"),
-    )
-
-
 def with_pos_totals(pos: DataFrame, options: MatchOptions = DEFAULT, runs: Sequence[str] = ()) -> DataFrame:
-    """Attach receipt totals at the configured grain to every kept line."""
-    keys = totals_keys(options, runs)
-    return pos.join(pos_totals(pos, keys), keys, "inner")
+    """Attach receipt totals at the configured grain to every kept line, in one pass over the lines."""
+    group = Window.partitionBy(*totals_keys(options, runs))
+    return pos.withColumns({
+        "pos_line_count": F.count(F.lit(1)).over(group),
+        "pos_qty": F.sum("qty").over(group).cast("decimal(28,2)"),
+        "pos_sales": F.sum("line_sales").over(group).cast("decimal(28,2)"),
+    })
 
 
 def prepare_pos_lines(
