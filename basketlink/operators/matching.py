@@ -62,6 +62,17 @@ def line_ratio_key(options: MatchOptions) -> tuple[Column, str]:
     return best(F.abs(F.col("line_ratio").cast("decimal(38,2)") - 1), MIN)
 
 
+def without_pairs(
+    pairs: DataFrame, rejected: DataFrame | None, order: str = "order_id", receipt: str = "txn_id"
+) -> DataFrame:
+    """``pairs`` except those of an order and a receipt in ``rejected`` (``order_id``, ``txn_id``)."""
+    if rejected is None:
+        return pairs
+    barred = rejected.select(F.col("order_id").alias("barred_order"), F.col("txn_id").alias("barred_receipt"))
+    same = (F.col(order) == F.col("barred_order")) & (F.col(receipt) == F.col("barred_receipt"))
+    return pairs.join(barred, same, "left_anti")
+
+
 # ---------------------------------------------------------------------------
 # Pass 1: same store, shared product code.
 
@@ -98,7 +109,9 @@ def shortlist_store_candidates(overlap: DataFrame, runs: Sequence[str] = ()) ->
     )
 
 
-def closest_in_store(orders: DataFrame, pos: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+def closest_in_store(
+    orders: DataFrame, pos: DataFrame, runs: Sequence[str] = (), rejected: DataFrame | None = None
+) -> DataFrame:
     """The shortlist of the store pass, without pairing orders with every receipt that shares a code.
 
     Tender comes first, so receipts with a platform-card line are searched alone. All
@@ -116,10 +129,13 @@ def closest_in_store(orders: DataFrame, pos: DataFrame, runs: Sequence[str] = ()
             F.count(F.lit(1)).alias("n"), F.sum("is_tender").alias("t")
         )
 
-    paid = keep(closest_receipts(order_side, receipts(pos.join(with_card, [*runs, "txn_id"], "left_semi")), key,
-                                 all_paid_first=True).where("paid > 0"))
+    def allowed(pairs: DataFrame) -> DataFrame:
+        return without_pairs(pairs, rejected, "order", "receipt")
+
+    by_card = receipts(pos.join(with_card, [*runs, "txn_id"], "left_semi"))
+    paid = keep(closest_receipts(order_side, by_card, key, all_paid_first=True, allowed=allowed).where("paid > 0"))
     without = keep(order_side.join(paid.select(*place, "order").distinct(), [*place, "order"], "left_anti"))
-    found = paid if without.isEmpty() else paid.unionByName(closest_receipts(without, receipts(pos), key))
+    found = paid if without.isEmpty() else paid.unionByName(closest_receipts(without, receipts(pos), key, allowed=allowed))
     return shortlist_store_candidates(
         found.select(
             *place, F.col("order").alias("order_id"), F.col("receipt").alias("txn_id"),
@@ -183,15 +199,18 @@ def match_in_store(
     options: MatchOptions = DEFAULT,
     runs: Sequence[str] = (),
     overlap: DataFrame | None = None,
+    rejected: DataFrame | None = None,
 ) -> DataFrame:
     """Pass 1: each order's best receipt in its own store.
 
     ``overlap`` takes all pairs of ``store_upc_overlap``, where a caller has them anyway.
+    ``rejected`` pairs of an order and a receipt are left out.
     """
     if overlap is not None or fits(pos, FEW_RECEIPT_LINES):
-        shortlist = shortlist_store_candidates(store_upc_overlap(orders, pos, runs) if overlap is None else overlap, runs)
+        overlap = store_upc_overlap(orders, pos, runs) if overlap is None else overlap
+        shortlist = shortlist_store_candidates(without_pairs(overlap, rejected), runs)
     else:
-        shortlist = keep(closest_in_store(orders, pos, runs))
+        shortlist = keep(closest_in_store(orders, pos, runs, rejected))
         # Headers are formed for shortlisted receipts only.
         pos = pos.join(shortlist.select(*runs, "txn_id").distinct(), [*runs, "txn_id"], "left_semi")
     cand = store_candidate_metrics(shortlist, orders, pos, runs)
@@ -224,7 +243,12 @@ def unsettled_orders(
 
 
 def city_upc_overlap(
-    orders: DataFrame, pos: DataFrame, unsettled: DataFrame, runs: Sequence[str] = (), closest_only: bool = False
+    orders: DataFrame,
+    pos: DataFrame,
+    unsettled: DataFrame,
+    runs: Sequence[str] = (),
+    closest_only: bool = False,
+    rejected: DataFrame | None = None,
 ) -> DataFrame:
     """Unsettled orders paired with tender receipts of their city sharing codes.
 
@@ -260,7 +284,8 @@ def city_upc_overlap(
         pos_side = pos_side.withColumn("receipt", F.struct("txn_id", "pos_date"))
         order_side, pos_side = keep(order_side), keep(pos_side)
         found = closest_receipts(
-            order_side.select(*key, "order", "m"), pos_side.select(*key, "receipt", "n", "t"), key
+            order_side.select(*key, "order", "m"), pos_side.select(*key, "receipt", "n", "t"), key,
+            allowed=lambda pairs: without_pairs(pairs, rejected, "order.order_id", "receipt.txn_id"),
         )
         closest = keep_best(found, [*runs, "order.order_id"], [best("matched", MAX)])
         order_side = order_side.join(closest.select(*runs, "city", "order", "receipt"), [*runs, "city", "order"])
@@ -288,7 +313,7 @@ def city_upc_overlap(
         return (F.col(c) * 100).cast("double") / (pairs * 100)
 
     return project(
-        grouped.select(
+        without_pairs(grouped, rejected).select(
             *runs,
             "store",
             "city",
@@ -324,10 +349,12 @@ def match_in_city(
     unsettled: DataFrame,
     runs: Sequence[str] = (),
     overlap: DataFrame | None = None,
+    rejected: DataFrame | None = None,
 ) -> DataFrame:
     """Pass 2: best tender receipt in the order's city, for orders pass 1 left open."""
     if overlap is None:
-        overlap = city_upc_overlap(orders, pos, unsettled, runs, closest_only=not fits(pos, FEW_RECEIPT_LINES))
+        closest_only = not fits(pos, FEW_RECEIPT_LINES)
+        overlap = city_upc_overlap(orders, pos, unsettled, runs, closest_only, rejected)
     return best_city_match(overlap, runs)
 
 
@@ -473,20 +500,22 @@ def match_prepared(
     pos: DataFrame,
     options: MatchOptions = DEFAULT,
     runs: Sequence[str] = (),
+    rejected: DataFrame | None = None,
 ) -> MatchStages:
     """Run the three passes and the final choice on prepared orders and receipts.
 
     Each pass reads the prepared inputs and the earlier passes, so the stages
-    read more than once are materialised once (``keep``).
+    read more than once are materialised once (``keep``). Pairs of ``order_id`` and
+    ``txn_id`` in ``rejected`` are never candidates.
     """
-    store_overlap = store_upc_overlap(orders, pos, runs)
-    store_matches = keep(match_in_store(orders, pos, options, runs))
+    store_overlap = without_pairs(store_upc_overlap(orders, pos, runs), rejected)
+    store_matches = keep(match_in_store(orders, pos, options, runs, rejected=rejected))
     open_after_store = unsettled_orders(orders, store_matches, options.settle_qty_diff_store, runs)
-    city_overlap = city_upc_overlap(orders, pos, open_after_store, runs)
-    city_matches = match_in_city(orders, pos, open_after_store, runs)
+    city_overlap = city_upc_overlap(orders, pos, open_after_store, runs, rejected=rejected)
+    city_matches = match_in_city(orders, pos, open_after_store, runs, rejected=rejected)
     merged = keep(merge_store_city(store_matches, city_matches, options, runs))
     open_after_merge = unsettled_orders(orders, merged, options.settle_qty_diff_merged, runs)
-    amount = match_by_amount(orders, pos, open_after_merge, runs)
+    amount = without_pairs(match_by_amount(orders, pos, open_after_merge, runs), rejected)
     result = select_final_matches(amount, merged, options, runs)
     return MatchStages(
         orders=orders,

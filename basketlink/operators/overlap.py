@@ -10,7 +10,7 @@ receipt not met yet could still share as many lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +47,11 @@ def shared_lines(pairs: DataFrame, codes: DataFrame, receipts: DataFrame, key: S
 
 
 def closest_receipts(
-    orders: DataFrame, receipts: DataFrame, key: Sequence[str], all_paid_first: bool = False
+    orders: DataFrame,
+    receipts: DataFrame,
+    key: Sequence[str],
+    all_paid_first: bool = False,
+    allowed: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Pairs of ``order`` and ``receipt`` with all their shared lines, among them every order's best.
 
@@ -56,13 +60,14 @@ def closest_receipts(
     of the ``n`` lines were paid by tender. No pair is missing that shares as many lines
     as the best of its order. With ``all_paid_first`` the best is sought among pairs
     whose shared lines were all paid by tender, and for orders without such a pair every
-    pair is returned.
+    pair is returned. ``allowed`` may drop pairs, which then count as sharing nothing.
     """
     place = [k for k in key if k != "upc"]
     codes = keep(ranked_codes(orders, receipts, key))
 
     def meeting(some: DataFrame) -> DataFrame:
-        return some.select(*key, "order").join(receipts, list(key)).select(*place, "order", "receipt").distinct()
+        pairs = some.select(*key, "order").join(receipts, list(key)).select(*place, "order", "receipt")
+        return allowed(pairs.distinct())
 
     first = keep(shared_lines(meeting(codes.where(F.col("rarity") <= FIRST_CODES)), codes, receipts, key))
     counts = first.where("matched = paid") if all_paid_first else first

@@ -49,12 +49,13 @@ def assignment_key() -> F.Column:
     )
 
 
-def assign_one_to_one(candidates: DataFrame) -> DataFrame:
-    """Greedy one-to-one assignment of the candidate rows (19 result columns).
+def take_in_order(pairs: DataFrame) -> DataFrame | None:
+    """Pairs taken one after another in ``key`` order, skipping those whose order or receipt is taken.
 
-    Returns ``order_id, txn_id, store, qty_diff, assign_step``.
+    ``pairs`` has ``order_id``, ``txn_id`` and a ``key`` that no two of them share. None
+    if there are no pairs.
     """
-    edges = keep(candidates.select(*MATCH_COLUMNS).distinct().withColumn("key", assignment_key()))
+    edges = keep(pairs)
     taken: DataFrame | None = None
     while True:
         if edges.isEmpty():
@@ -68,6 +69,15 @@ def assign_one_to_one(candidates: DataFrame) -> DataFrame:
                 chosen.select("txn_id"), "txn_id", "left_anti"
             )
         )
+    return taken
+
+
+def assign_one_to_one(candidates: DataFrame) -> DataFrame:
+    """Greedy one-to-one assignment of the candidate rows (19 result columns).
+
+    Returns ``order_id, txn_id, store, qty_diff, assign_step``.
+    """
+    taken = take_in_order(candidates.select(*MATCH_COLUMNS).distinct().withColumn("key", assignment_key()))
     spark = candidates.sparkSession
     if taken is None:
         return spark.createDataFrame([], "order_id bigint, txn_id bigint, store bigint, qty_diff double, assign_step bigint")

@@ -25,7 +25,7 @@ from basketlink.operators.window import as_date, derive_date_window as window_of
 from basketlink.options import CORRECTED, DEFAULT, MatchOptions
 from basketlink.plans.core import FULL_RANGE_END, FULL_RANGE_START, match_prepared_tables
 from basketlink.plans.prepared import prepare_source
-from basketlink.sources.sinks import write_result
+from basketlink.sources.sinks import temporary_tables, write_result
 from basketlink.sources.tables import read_order_lines, read_stores
 
 
@@ -205,12 +205,14 @@ def match_orders(
     The four tables are read with declared schemas (a missing required column
     raises). Without both bounds the window is derived from the deliveries.
     """
-    return write_result(matches(spark, source, start, end, options), "match_orders", output)
+    with temporary_tables(spark):
+        return write_result(matches(spark, source, start, end, options), "match_orders", output)
 
 
 def match_orders_corrected(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The matching with the corrected options, written as a table."""
-    return write_result(matches(spark, source, options=CORRECTED), "match_orders_corrected", output)
+    with temporary_tables(spark):
+        return write_result(matches(spark, source, options=CORRECTED), "match_orders_corrected", output)
 
 
 def match_orders_in_window(
@@ -221,7 +223,8 @@ def match_orders_in_window(
     output: str | None = None,
 ) -> DataFrame:
     """The matching over one caller-given sale-date range, written as a table."""
-    return write_result(matches(spark, source, start, end), "match_orders_in_window", output)
+    with temporary_tables(spark):
+        return write_result(matches(spark, source, start, end), "match_orders_in_window", output)
 
 
 def city_pair_fanout(spark: SparkSession, source: str) -> DataFrame:

@@ -92,12 +92,24 @@ AUDITED_MATCHES = T.StructType(
 )
 AUDITED_MATCHES_REQUIRED = ("order_id", "txn_id", "is_match", "source")
 
+REVIEWED_CANDIDATES = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("is_match", T.BooleanType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+    ]
+)
+REVIEWED_CANDIDATES_REQUIRED = ("order_id", "txn_id", "is_match")
+
 TABLES = {
     "order_lines": (ORDER_LINES, ORDER_LINES_REQUIRED),
     "pos_lines": (POS_LINES, POS_LINES_REQUIRED),
     "stores": (STORES, STORES_REQUIRED),
     "products": (PRODUCTS, PRODUCTS_REQUIRED),
     "audited_matches": (AUDITED_MATCHES, AUDITED_MATCHES_REQUIRED),
+    "reviewed_candidates": (REVIEWED_CANDIDATES, REVIEWED_CANDIDATES_REQUIRED),
 }
 
 # The match result: one row per order and chosen receipt.
@@ -168,8 +180,3 @@ def conform(df: DataFrame, table: str, required: tuple[str, ...] | None = None)
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def project_matches(df: DataFrame) -> DataFrame:
-    """Align a pass's candidates to the 19 result columns and their types."""
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in MATCH_FIELDS])

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,12 +63,35 @@ def write_result(df: DataFrame, name: str, path: str | None = None) -> DataFrame
     return write_table(df, target)
 
 
+# Where ``keep`` writes while a job cleans up after itself.
+_temporary: ContextVar[str | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Stages kept within the block are removed when it ends.
+
+    What is still needed then must be written elsewhere before.
+    """
+    folder = new_output_path(spark, "stages")
+    token = _temporary.set(folder)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Materialise a stage that later stages read several times.
 
-    The stage is checkpointed into the session's shared checkpoint folder:
-    later stages read it back instead of recomputing it, their plans stay
-    small, and a lost executor costs no recomputation of earlier passes.
+    Within ``temporary_tables`` the stage is written as a table that goes when the job
+    ends. Else it is checkpointed into the session's shared checkpoint folder. Either way
+    later stages read it back instead of recomputing it, their plans stay small, and a
+    lost executor costs no recomputation of earlier passes.
     """
+    if folder := _temporary.get():
+        return write_table(df, f"{folder}/{uuid.uuid4().hex}")
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -53,6 +53,18 @@ def read_audited_matches(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "audited_matches")
 
 
+def read_reviewed_candidates(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "reviewed_candidates")
+
+
+def read_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Every manual verdict on an order and a receipt: ``order_id``, ``txn_id``, ``is_match``, ``given_at``."""
+    audits = read_audited_matches(spark, source).where("txn_id is not null").withColumnRenamed("audited_at", "given_at")
+    reviews = read_reviewed_candidates(spark, source).withColumnRenamed("reviewed_at", "given_at")
+    columns = ["order_id", "txn_id", "is_match", "given_at"]
+    return audits.select(*columns).unionByName(reviews.select(*columns))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The four inputs of the matching, as lazy DataFrames."""
