@@ -116,6 +116,20 @@ def test_items_prices_and_channels(tables, verdicts):
     assert shares[DAY, "chain"] == shares[DAY, "store"] == (1, 12, 16) and len(shares) == 8
 
 
+def test_orders_without_a_city_are_found_anywhere(tables, verdicts):
+    orders = [*order(1, ["a", "b", "c", "d"], store=2), *order(2, ["a", "b", "c", "d"]), *order(3, ["p", "q"], store=2, day="NA"),
+              *order(4, ["x", "y", "z"], store=9)]
+    near, far = DAY + dt.timedelta(1), DAY + dt.timedelta(7)
+    receipts = [
+        *receipt(10, ["a", "b", "c", "487", None], store=3, day=near), *receipt(11, ["b", "c", "d"], store=2, day=DAY - dt.timedelta(1)),
+        *receipt(12, ["a", "b", "c", "d"], store=2, day=far), *receipt(13, ["a", "b", "c", "d"]), *receipt(14, ["p", "q"], store=2),
+        *receipt(15, ["x"], store=9), *receipt(16, ["a", "b", "c"], store=3, day=near, account=None),
+    ]
+    settled = settle(ingested(tables(orders, receipts)), verdicts((2, 13, True)))
+    found = ledger_reports.receipts_anywhere(settled).collect()
+    assert {tuple(r) for r in found} == {(1, 10, 3, near, 0.75), (1, 11, 2, DAY - dt.timedelta(1), 0.75)}
+
+
 def test_ledger_holds_every_order_and_receipt_once(spark, data_dir):
     tables = ingested(load_tables(spark, str(data_dir / "odd")))
     verdicts = read_verdicts(spark, str(data_dir / "odd"))
