@@ -8,6 +8,7 @@ end. Shards follow each other in document order.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,13 +19,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlink.llm.files import new_folder, one_task_each, open_existing, open_new, saved
-from basketlink.llm.text import Memo, chunks_of, in_groups
+from basketlink.llm.text import ASCII_SPACE, Memo
 from basketlink.llm.wavelet import WaveletMatrix
 from basketlink.llm.workers import ship_package
 
 SHARD_TOKENS = 8_000_000
 
 
+# Text encoded at a time, in bytes. The more it is, the fewer distinct chunks are looked up again.
+GROUP = 16_000_000
+
+
+def _kinds() -> np.ndarray:
+    """For each byte: 1 white space, 2 letter, 3 mark, 4 digit or control character (all ASCII), 0 others."""
+    kinds = np.zeros(256, np.uint8)
+    for byte in range(128):
+        char = chr(byte)
+        kinds[byte] = 1 if char in ASCII_SPACE else 2 if char.isalpha() else 3 if char in string.punctuation else 4
+    return kinds
+
+
+KINDS = _kinds()
+
+
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Where UTF-8 text can be cut without changing its tokens, one flag per byte.
+
+    Byte-level BPE patterns never let a piece reach from a visible character over into
+    white space, nor from a letter into a punctuation mark. After characters of more than
+    one byte there is a cut only where the first byte rules out Unicode's white space.
+    """
+    kinds = KINDS[data]
+    starts = np.zeros(len(data), bool)
+    before, here = kinds[:-1], kinds[1:]
+    starts[1:] = (here == 1) & (before > 1) | (here == 3) & (before == 2)
+    two = (here[1:] == 1) & (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+    starts[2:] |= two
+    first = data[:-3]
+    starts[3:] |= (here[2:] == 1) & ((first == 0xE0) | (first >= 0xE4) & (first < 0xF0))
+    return starts
+
+
 class DocumentEncoder:
     """Encodes texts with a tokenizer file, each distinct chunk of text once.
 
@@ -46,7 +81,7 @@ class DocumentEncoder:
     def _encode(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk. Chunks that can follow one another in a text are encoded as one."""
         ids = {}
-        follow = [c for c in chunks if c[0].isspace() and not c[-1].isspace()]
+        follow = [c for c in chunks if c[0] in ASCII_SPACE and not c[-1].isspace()]
         for low in range(0, len(follow), 2000):
             some = follow[low : low + 2000]
             tokens = self._ids(["".join(some)])[0]
@@ -63,12 +98,39 @@ class DocumentEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32) for e in encoded]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as 32-bit integers."""
-        for group in in_groups(texts):
-            chunks = [chunks_of(t) for t in group]
-            self.ids_of.learn(set().union(*chunks))
-            yield from (b"".join(map(self.ids_of.__getitem__, c)) for c in chunks)
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The texts' ids in a row and each text's number of ids, for some texts after others.
+
+        Chunks are numbered first, so only distinct ones are looked up; their ids are then
+        laid out by number.
+        """
+        texts = texts.fill_null("").cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        cuts = [0, *np.flatnonzero(np.diff(offsets[1:] // GROUP)) + 1, len(texts)]
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                bounds = offsets[low : high + 1]
+                yield self._encode_group(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def _encode_group(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds) - 1, np.int64)
+        starts = chunk_starts(data)
+        starts[bounds[bounds < len(data)]] = True
+        starts = np.append(np.flatnonzero(starts), len(data))
+        chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.ids_of.learn(distinct)
+        ids = [*map(self.ids_of.__getitem__, distinct)]
+        ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+        by_number = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        laid_out = by_number.take(numbered.indices)
+        # Every text's bounds are starts of chunks.
+        at = laid_out.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+        return laid_out.flatten().to_numpy(), np.diff(at)
 
 
 @lru_cache(maxsize=2)
@@ -77,12 +139,25 @@ def encoder(tokenizer_file: str) -> DocumentEncoder:
     return DocumentEncoder(tokenizer_file)
 
 
-def write_shard(folder: str, ids: list[pa.Scalar], id_type: pa.DataType, tokens: list[bytes]) -> tuple[str, int]:
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The columns of several batches at a time, together of about ``GROUP`` bytes."""
+    some: list[pa.RecordBatch] = []
+    for batch in batches:
+        some.append(batch)
+        if sum(b.nbytes for b in some) >= GROUP:
+            yield [pa.concat_arrays(column) for column in zip(*(b.columns for b in some))]
+            some = []
+    if some:
+        yield [pa.concat_arrays(column) for column in zip(*(b.columns for b in some))]
+
+
+def write_shard(folder: str, ids: list[pa.Array], lengths: list[np.ndarray], tokens: list[np.ndarray]) -> tuple[str, int]:
     """Write one shard; returns its location and number of tokens."""
-    matrix = WaveletMatrix.of(np.frombuffer(b"".join(tokens), np.uint32))
+    matrix = WaveletMatrix.of(np.concatenate(tokens))
+    docs = pa.concat_arrays(ids)
     row = pa.table({
-        "ids": pa.array([ids], pa.list_(id_type)),
-        "lengths": pa.array([[len(t) // 4 for t in tokens]], pa.list_(pa.int64())),
+        "ids": pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+        "lengths": pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
         "planes": pa.array([matrix.packed], pa.list_(pa.large_binary())),
     })
     path, stream = open_new(folder, ".arrow")
@@ -114,29 +189,31 @@ def write_token_files(
     """
     ship_package(docs)
     folder = new_folder(docs.sparkSession, "token-files")
-    end = np.array([end_id], np.uint32).tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        ids: list = []
-        tokens: list[bytes] = []
-        held = number = 0
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+        size = number = 0
 
         def flush() -> pa.RecordBatch:
-            path, size = write_shard(folder, ids, id_type, tokens)
-            return pa.RecordBatch.from_pylist([{"task": task, "number": number, "path": path, "n_tokens": size}])
-
-        for batch in batches:
-            id_type = batch.column(0).type
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc, encoded in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(texts)):
-                ids.append(doc)
-                tokens.append(encoded + end)
-                held += len(encoded) // 4 + 1
-                if held >= shard_tokens:
-                    yield flush()
-                    ids, tokens, held, number = [], [], 0, number + 1
-        if ids:
+            path, n_tokens = write_shard(folder, *map(list, zip(*held)))
+            return pa.RecordBatch.from_pylist([{"task": task, "number": number, "path": path, "n_tokens": n_tokens}])
+
+        for docs, texts in gathered(batches):
+            for tokens, lengths in encoder(tokenizer_file).encode(texts):
+                tokens = np.insert(tokens, np.cumsum(lengths), end_id)
+                lengths = lengths + 1
+                while len(lengths):
+                    ends = np.cumsum(lengths)
+                    # As many documents as it takes to fill the shard.
+                    n = min(int(np.searchsorted(ends, shard_tokens - size)) + 1, len(ends))
+                    held.append((docs[:n], lengths[:n], tokens[: ends[n - 1]]))
+                    docs, lengths, tokens = docs[n:], lengths[n:], tokens[ends[n - 1] :]
+                    size += int(ends[n - 1])
+                    if size >= shard_tokens:
+                        yield flush()
+                        held, size, number = [], 0, number + 1
+        if held:
             yield flush()
 
     # Sorting samples its keys, so whole texts should not be among them.

@@ -19,7 +19,7 @@ PROSE = " ".join(f"Part {i} tells number {i * i} about item {i + 70}." for i in
 
 def odd_texts():
     rng = random.Random(4)
-    letters = "ab  \n\t'st re!?12²é中文😀\x1c\x85_x́"
+    letters = "ab  \n\t'st re!?12²é中文я”अ\xa0\u3000\u2028😀\x1c\x85_x́"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(400)]
     return [*texts, None, "", "<|endoftext|> is plain text here", "a" * 3000, "word " * 3000]
 
@@ -80,13 +80,13 @@ def test_token_files_round_trip(documents):
     tokenizer.encode_special_tokens = True
     rows = [(i * 7 % 409, t) for i, t in enumerate(odd_texts())] + [(None, "no id"), (3, "repeated id")]
     manifest = token_files.write_token_files(documents(rows), path, end_id=2, shard_tokens=500)
-    found = token_files.read_token_files(manifest).collect()
-    start = 0
-    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
-    for (doc_id, text), row in zip(ordered, sorted(found, key=lambda r: r.start), strict=True):
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
-        assert (row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) == (doc_id, start, ids)
-        start += len(ids)
+    found = sorted(token_files.read_token_files(manifest).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted((i for i, _ in rows), key=lambda i: (i is not None, i or 0))
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+    # Texts of one id follow each other in any order.
+    read = [(r.doc_id or -1, np.frombuffer(r.ids, "<u4").tolist()) for r in found]
+    encoded = [(i or -1, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for i, t in rows]
+    assert sorted(read) == sorted(encoded)
     assert token_files.read_token_files(token_files.write_token_files(documents([]), path, 2)).count() == 0
 
 
