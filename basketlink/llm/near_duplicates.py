@@ -279,11 +279,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     placed = saved(placed, "placed-members")
-    counts = placed.groupBy("key", "component").count()
+    # Long copies share hundreds of segments; of those with the same members, one is enough.
+    marks = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
+    counts = placed.groupBy("key", "component").agg(F.count("*").alias("count"), *marks)
     main = counts.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"),
+        F.sum("count").alias("members"), *[F.bit_xor(f"mark_{i}").alias(f"mark_{i}") for i in range(2)],
     )
-    split = main.where("components > 1").select("key", "main")
+    split = main.where("components > 1").groupBy("main", "members", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    split = split.select("key", "main")
     divided = saved(placed.join(split, "key").join(sketches, "doc_id"), "divided-segments")
     outside = prefixed(divided.where("component != main").drop("main"), "other_")
     among = (F.col("key") == F.col("other_key")) & (F.col("component") != F.col("other_component"))
