@@ -69,7 +69,7 @@ class Memo(dict):
         self.compute = compute
         self.entries = entries
 
-    def learn(self, keys: set) -> None:
+    def learn(self, keys: Iterable) -> None:
         if len(self) > self.entries:
             for key in [*self][self.entries // 2 :]:
                 del self[key]
