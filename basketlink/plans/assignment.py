@@ -161,21 +161,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "component_id")
 
 
+def connecting_pairs(orders: DataFrame, receipts: DataFrame, key: list[str]) -> DataFrame:
+    """Some of the pairs of an order and a receipt with equal ``key`` that connect the same baskets as all.
+
+    Every order is paired with the key's least receipt and every receipt with its least
+    order, so the pairs are as many as the baskets.
+    """
+    first_receipt = receipts.groupBy(*key).agg(F.min("txn_id").alias("txn_id"))
+    first_order = orders.groupBy(*key).agg(F.min("order_id").alias("order_id"))
+    return (
+        orders.select(*key, "order_id").join(first_receipt, key).select("order_id", "txn_id")
+        .unionByName(receipts.select(*key, "txn_id").join(first_order, key).select("order_id", "txn_id"))
+        .distinct()
+    )
+
+
 def candidate_components(spark: SparkSession, source: str) -> DataFrame:
     """Orders grouped into clusters connected by any candidate pair of the three passes."""
     p = prepare_source(spark, source)
-    store_overlap = m.store_upc_overlap(p.orders, p.pos)
-    store = keep(m.match_in_store(p.orders, p.pos, p.options, overlap=store_overlap))
-    open_store = m.unsettled_orders(p.orders, store, p.options.settle_qty_diff_store)
-    city_overlap = keep(m.city_upc_overlap(p.orders, p.pos, open_store))
-    city = m.best_city_match(city_overlap)
+    store = keep(m.match_in_store(p.orders, p.pos, p.options))
+    open_store = keep(m.unsettled_orders(p.orders, store, p.options.settle_qty_diff_store))
+    city = m.match_in_city(p.orders, p.pos, open_store)
     merged = keep(m.merge_store_city(store, city, p.options))
     open_merged = m.unsettled_orders(p.orders, merged, p.options.settle_qty_diff_merged)
-    amount = m.match_by_amount(p.orders, p.pos, open_merged)
+    tender = p.pos.where(F.col("is_tender") == 1)
+    amounts = tender.withColumnRenamed("pos_sales", "order_sales")
     edges = keep(
-        store_overlap.select("order_id", "txn_id")
-        .unionByName(city_overlap.select("order_id", "txn_id"))
-        .unionByName(amount.select("order_id", "txn_id"))
+        connecting_pairs(p.orders, p.pos, ["store", "upc"])
+        .unionByName(connecting_pairs(p.orders.join(open_store, "order_id", "left_semi"), tender, ["city", "upc"]))
+        .unionByName(connecting_pairs(p.orders.join(open_merged, "order_id", "left_semi"), amounts, ["store", "order_sales"]))
         .distinct()
     )
     labels = connected_components(edges)
