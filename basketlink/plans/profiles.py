@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlink.functions.joins import small_side
+from basketlink.functions.joins import dealt_by, small_side
 from basketlink.functions.scalars import parse_export_date, platform_tender, shorten_upc, utc_date, week_start
 from basketlink.operators.orders import filter_order_lines, prepare_order_lines
 from basketlink.operators.pos import excluded_description_codes
@@ -126,7 +126,7 @@ def top_upcs_by_store(spark: SparkSession, source: str, top: int = 5) -> DataFra
 
 def duplicate_pos_loads(spark: SparkSession, source: str) -> DataFrame:
     """Receipt lines the warehouse loaded more than once."""
-    pos = read_pos_lines(spark, source)
+    pos = dealt_by(read_pos_lines(spark, source).select("txn_id", "line_no", "store", "pos_date"), "txn_id")
     return (
         pos.groupBy("txn_id", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"), F.max("store").alias("store"), F.max("pos_date").alias("pos_date"))

@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from basketlink.functions import joins
 from basketlink.plans import profiles
 
 
@@ -90,3 +91,16 @@ def test_late_exports_match_direct_count(spark, data_dir, duck):
     """).fetchall()
     got = profiles.late_order_exports(spark, str(data_dir / "sf0.01")).select("order_id").collect()
     assert sorted(r[0] for r in expected) == sorted(r.order_id for r in got)
+
+
+@pytest.mark.parametrize("profile", [profiles.duplicate_pos_loads])
+def test_more_rows_are_grouped_by_more_tasks(spark, monkeypatch, profile):
+    lines = spark.range(2000).selectExpr(
+        "id div 4 as txn_id", "id % 4 as line_no", "id div 4 % 5 as store", "date'2025-03-01' as pos_date")
+    monkeypatch.setattr(profiles, "read_pos_lines", lambda *_: lines.unionAll(lines.where("txn_id = 7")))
+    monkeypatch.setattr(joins, "ROWS_IN_TASK", 100)
+    found = profile(spark, "")
+    assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert len(rows) == (4 if profile is profiles.duplicate_pos_loads else 5)
+    assert all(r.copies == 2 if "copies" in r else r.p50 == 4 for r in rows)
