@@ -279,7 +279,7 @@ def approx_distinct_upcs_by_store(spark: SparkSession, source: str) -> DataFrame
 
 def approx_basket_size_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Per store, estimated median, 90th and 99th percentile of receipt size in lines."""
-    pos = read_pos_lines(spark, source)
+    pos = dealt_by(read_pos_lines(spark, source).select("store", "txn_id", "line_no"), "store", "txn_id")
     sizes = pos.groupBy("store", "txn_id").agg(F.countDistinct("line_no").alias("size"))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return sizes.groupBy("store").agg(q.alias("q")).select(

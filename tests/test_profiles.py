@@ -93,7 +93,7 @@ def test_late_exports_match_direct_count(spark, data_dir, duck):
     assert sorted(r[0] for r in expected) == sorted(r.order_id for r in got)
 
 
-@pytest.mark.parametrize("profile", [profiles.duplicate_pos_loads])
+@pytest.mark.parametrize("profile", [profiles.duplicate_pos_loads, profiles.approx_basket_size_quantiles])
 def test_more_rows_are_grouped_by_more_tasks(spark, monkeypatch, profile):
     lines = spark.range(2000).selectExpr(
         "id div 4 as txn_id", "id % 4 as line_no", "id div 4 % 5 as store", "date'2025-03-01' as pos_date")
