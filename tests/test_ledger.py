@@ -184,6 +184,11 @@ def test_temporary_tables_go(spark):
     assert not os.path.exists(file)
 
 
+def test_kept_stages_are_tables(spark):
+    kept = keep(spark.range(3))
+    assert kept.inputFiles() and kept.count() == 3
+
+
 def test_crosswalk_keeps_ties_and_majorities(spark):
     def frame(rows, names):
         return spark.createDataFrame(rows, names)
