@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlink.sources.sinks import new_output_path, write_table
+from basketlink.sources.sinks import new_output_path, stage_path, write_table
 
 BATCH_ROWS = 1000
 
@@ -57,10 +57,11 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written as Parquet to the shared folder and read back.
 
     What follows starts from the files, so neither a lost executor nor a second
-    use of the rows runs the work before them again.
+    use of the rows runs the work before them again. Within ``temporary_tables`` the files
+    go when the block ends.
     """
     with small_batches(rows.sparkSession):
-        return write_table(rows, new_output_path(rows.sparkSession, name))
+        return write_table(rows, stage_path(rows.sparkSession, name))
 
 
 def one_task_each(manifest: DataFrame) -> DataFrame:

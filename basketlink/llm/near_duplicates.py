@@ -36,6 +36,7 @@ from basketlink.llm.components import connected_components
 from basketlink.llm.files import saved
 from basketlink.llm.text import words_of
 from basketlink.llm.workers import ship_package
+from basketlink.sources.sinks import temporary_tables, write_result
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -309,6 +310,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows with a null id are kept. Rows that repeat an id stay or go together.
     """
-    found = near_duplicate_components(docs, shingle_words, percent)
-    surplus = small_side(found.where("doc_id != component_id").select("doc_id"))
-    return docs.join(surplus, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The search leaves nothing but the ids to drop, as its tables are as large as the texts.
+    with temporary_tables(docs.sparkSession):
+        found = near_duplicate_components(docs, shingle_words, percent)
+        surplus = write_result(found.where("doc_id != component_id").select("doc_id"), "surplus-documents")
+    return docs.join(small_side(surplus), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

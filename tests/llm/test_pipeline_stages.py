@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlink.llm import licenses, line_dedup, mixing, near_duplicates, quality
+from basketlink.sources.sinks import new_output_path
 
 PROSE = "\n".join(f"Part {i} tells number {i * i} about item {i + 70}." for i in range(12))
 
@@ -33,6 +34,15 @@ def test_stages_leave_other_columns_alone(documents, stage):
         assert row.source == ("web" if row.doc_id < 3 else None)
 
 
+def test_near_duplicate_search_leaves_no_tables_behind(spark, documents):
+    docs = documents([(1, PROSE), (2, PROSE), (3, PROSE.replace("tells", "gives"))])
+    folder = os.path.dirname(new_output_path(spark, "any"))
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [1, 3]
+    left = set(os.listdir(folder)) - before
+    assert [name.rpartition("-")[0] for name in left] == ["surplus-documents"]
+
+
 def test_license_scan_leaves_other_columns_alone(documents):
     docs = documents([(1, "MIT License")]).withColumns({"_text": F.lit(1), "_found": F.lit(2), "found": F.lit(3)})
     row = licenses.scan_licenses(docs).first()
