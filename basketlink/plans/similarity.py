@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlink.functions.joins import small_side
-from basketlink.operators.orders import order_headers
-from basketlink.operators.pos import receipt_headers
+from basketlink.operators.orders import prepare_order_lines
+from basketlink.operators.pos import prepare_pos_lines
+from basketlink.options import DEFAULT
 from basketlink.plans.core import FULL_RANGE_END, FULL_RANGE_START
-from basketlink.plans.prepared import prepare_source
+from basketlink.sources.sinks import keep, leaves_only_result
+from basketlink.sources.tables import load_tables
 
 # Minimum Jaccard similarity, as numerator and denominator.
 THRESHOLD = (4, 5)
@@ -89,12 +91,27 @@ def similar_pairs(
     )
 
 
+def baskets(lines: DataFrame, basket: str, *first_by: str) -> DataFrame:
+    """One row per basket with its distinct codes and the facts of its ``first`` line."""
+    return keep(lines.groupBy(basket).agg(
+        F.collect_set("upc").alias("codes"), F.min(F.struct(*first_by)).alias("first")
+    ))
+
+
+@leaves_only_result
 def similar_basket_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Same-city order-receipt pairs whose code sets have Jaccard similarity of at least 0.8."""
-    p = prepare_source(spark, source, FULL_RANGE_START, FULL_RANGE_END)
-    order_codes = p.orders.where(F.col("upc").isNotNull()).select("order_id", "upc").distinct()
-    receipt_codes = p.pos.select("txn_id", "upc").distinct()
-    order_info = order_headers(p.orders).select("order_id", "city", "delivery_date")
-    receipt_info = receipt_headers(p.pos).select("txn_id", "city", "pos_date")
-    return similar_pairs(order_codes, receipt_codes, order_info, receipt_info, p.options.days_before,
-                         p.options.days_after)
+    t = load_tables(spark, source)
+    order_lines = keep(prepare_order_lines(t.order_lines, t.stores))
+    # Read only for codes, dates and cities, so Spark leaves out the receipt totals.
+    pos = prepare_pos_lines(t.pos_lines, t.stores, t.products, order_lines, FULL_RANGE_START, FULL_RANGE_END)
+    orders = baskets(order_lines, "order_id", "line_no", "delivery_date", "store", "city")
+    receipts = baskets(pos, "txn_id", "line_no", "upc", "pos_date", "city")
+    return similar_pairs(
+        orders.select("order_id", F.explode("codes").alias("upc")),
+        receipts.select("txn_id", F.explode("codes").alias("upc")),
+        orders.select("order_id", "first.city", "first.delivery_date"),
+        receipts.select("txn_id", "first.city", "first.pos_date"),
+        DEFAULT.days_before,
+        DEFAULT.days_after,
+    )
