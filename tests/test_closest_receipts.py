@@ -9,6 +9,7 @@ from basketlink.operators import matching
 from basketlink.operators.overlap import FIRST_CODES, closest_receipts, ranked_codes
 from basketlink.plans.core import FULL_RANGE_END, FULL_RANGE_START
 from basketlink.plans.prepared import prepare_source
+from basketlink.sources.sinks import keep
 
 DAY = dt.date(2025, 3, 1)
 
@@ -72,3 +73,17 @@ def test_first_codes_form_few_pairs(spark, data_dir):
     orders = p.orders.where("upc is not null").selectExpr("store", "upc", "order_id order", "1 m").distinct()
     first = ranked_codes(orders, paid, ["store", "upc"]).where(f"rarity <= {FIRST_CODES}")
     assert 20 * first.join(paid, ["store", "upc"]).count() < orders.join(every, ["store", "upc"]).count()
+
+
+def test_receipts_are_shuffled_once(spark, data_dir, monkeypatch):
+    p = prepare_source(spark, str(data_dir / "sf0.001"))
+    kept = []
+
+    def noted(df):
+        kept.append(df)
+        return keep(df)
+
+    monkeypatch.setattr(matching, "keep", noted)
+    matching.closest_in_store(p.orders, p.pos)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in kept if "receipt" in df.columns and "id" in df.columns]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
